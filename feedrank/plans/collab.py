@@ -461,3 +461,112 @@ SELECT instanceId_userId, instanceId_objectId, audit_clientType, audit_timestamp
   {_ratio_sql('s', 'sm')} AS objectIdShowsPart, {_ratio_sql('l', 'lm')} AS objectIdLikesPart
 FROM t JOIN m USING (instanceId_objectId)
 """
+
+
+def _with_topic(spark, data_dir):
+    from feedrank.operators.categories import with_topic
+    return with_topic(table(spark, data_dir, "feed_shows"), table(spark, data_dir, "post_topics"))
+
+
+def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (user, post topic): showings and liked labelled showings; -1 marks posts without a topic."""
+    from feedrank.operators.categories import topic_counts as _counts
+    return _counts(_with_topic(spark, data_dir))
+
+
+_TOPIC_SQL = """
+tm AS (SELECT objectId, min(cluster) AS c FROM post_topics WHERE scheme = 'k70' GROUP BY 1),
+ft AS (SELECT f.*, CAST(coalesce(tm.c, -1) AS INT) AS textCat FROM feed_shows f LEFT JOIN tm ON tm.objectId = f.instanceId_objectId)
+"""
+
+TOPIC_COUNTS_SQL = f"""
+WITH {_TOPIC_SQL}
+SELECT instanceId_userId, textCat, count(*) AS userCatPopulation,
+  CAST(count_if(split = 'train' AND coalesce(list_contains(feedback, 'Liked'), false)) AS BIGINT) AS userCatLikedPopulation
+FROM ft GROUP BY 1, 2
+"""
+
+
+def owner_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Showings per (owner, post topic)."""
+    return stats.pair_counts(_with_topic(spark, data_dir), (OWNER, "textCat"), "ownerCatPopulation")
+
+
+OWNER_TOPIC_COUNTS_SQL = f"""
+WITH {_TOPIC_SQL}
+SELECT metadata_ownerId, textCat, count(*) AS ownerCatPopulation FROM ft GROUP BY 1, 2
+"""
+
+
+def topic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct post topics per user and per owner (-1 included)."""
+    from feedrank.operators.categories import topic_diversity as _div
+    log = _with_topic(spark, data_dir)
+    users = _div(log, USER, "catCount").select(F.lit("user").alias("entity"), F.col(USER).alias("id"), "catCount")
+    owners = _div(log, OWNER, "catCount").select(F.lit("owner").alias("entity"), F.col(OWNER).alias("id"), "catCount")
+    return users.unionByName(owners)
+
+
+TOPIC_DIVERSITY_SQL = f"""
+WITH {_TOPIC_SQL}
+SELECT 'user' AS entity, instanceId_userId AS id, count(DISTINCT textCat) AS catCount FROM ft GROUP BY 2
+UNION ALL SELECT 'owner', metadata_ownerId, count(DISTINCT textCat) FROM ft GROUP BY 2
+"""
+
+
+def user_owner_affinity_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with two or more strong-affinity rows: their owners, sorted, repeats kept.
+    Also written as text lines ``user;owner,owner``."""
+    from feedrank.operators.vectors import affinity_lists
+    from feedrank.session import fresh_dir
+    from feedrank.sources import sinks
+    lists = affinity_lists(table(spark, data_dir, "feed_shows"))
+    sinks.write_adjacency(lists, USER, "owners", fresh_dir(spark, "affinity-lists"))
+    return lists
+
+
+USER_OWNER_AFFINITY_LISTS_SQL = """
+SELECT instanceId_userId, list(metadata_ownerId ORDER BY metadata_ownerId) AS owners
+FROM feed_shows WHERE auditweights_userOwner_CREATE_LIKE > 0.7 GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+def user_signal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: 16 values (rows, then max, min and mean of five signals), written as Parquet."""
+    from feedrank.operators.vectors import user_signal_vector
+    from feedrank.session import fresh_dir
+    from feedrank.sources import sinks
+    path = fresh_dir(spark, "user-vectors")
+    sinks.write_table(user_signal_vector(table(spark, data_dir, "feed_shows")), path)
+    return spark.read.parquet(path)
+
+
+def _vec_sql(key: str, parts: list[str]) -> str:
+    return f"SELECT {key}, [{', '.join(parts)}]::DOUBLE[] AS vector FROM feed_shows GROUP BY 1"
+
+
+_VS = ["auditweights_svd_spark", "auditweights_svd_prelaunch", "auditweights_ctr_high", "auditweights_numLikes",
+       "userOwnerCounters_CREATE_LIKE"]
+USER_SIGNAL_VECTORS_SQL = _vec_sql("instanceId_userId", ["count(*)"] + [
+    f"{f}(coalesce({s}, 0))" for s in _VS for f in ("max", "min", "avg")])
+OWNER_SIGNAL_VECTORS_SQL = _vec_sql("metadata_ownerId", [
+    "count(*)", "avg(CASE WHEN user_gender = 1 THEN 1.0 ELSE 0.0 END)"]
+    + [f"avg(coalesce({s}, 0))" for s in _VS + ["auditweights_dailyRecency"]]
+    + ["max(coalesce(auditweights_dailyRecency, 0)) / count(*)"])
+
+
+def owner_signal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner: 9 values (rows, gender share, six signal means, max recency / rows), as Parquet."""
+    from feedrank.operators.vectors import owner_signal_vector
+    from feedrank.session import fresh_dir
+    from feedrank.sources import sinks
+    path = fresh_dir(spark, "owner-vectors")
+    sinks.write_table(owner_signal_vector(table(spark, data_dir, "feed_shows")), path)
+    return spark.read.parquet(path)
+
+
+def approx_object_audience(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per post: HyperLogLog++ estimate of distinct viewers (fixed-size sketch per post, merged
+    map-side, so even the most viewed post costs a few kilobytes of state)."""
+    return (table(spark, data_dir, "feed_shows").groupBy(OBJECT)
+            .agg(F.approx_count_distinct(USER, rsd).cast("double").alias("objectUsersApprox")))

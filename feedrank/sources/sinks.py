@@ -67,10 +67,14 @@ def read_ranked_lists(spark: SparkSession, path: str, key: str = "instanceId_use
 
 
 def embedding_lines(df: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id,v0,...,vN`` with each value written as the text of the double it equals."""
-    return df.select(F.concat_ws(",", _num_text(F.col(key)),
-                                 F.array_join(F.transform(F.col(vector).cast("array<double>"), _num_text), ","))
-                     .alias("value"))
+    """``id,v0,...,vN`` with each value written as the text of the double it equals.
+
+    A null vector is written as the bare id, an empty one as ``id,``, and a null element as
+    an empty field, so every value round-trips.
+    """
+    values = F.array_join(F.transform(F.col(vector).cast("array<double>"), _num_text), ",", "")
+    body = F.when(F.col(vector).isNull(), F.lit(None)).otherwise(F.concat(F.lit(","), values))
+    return df.select(F.concat(_num_text(F.col(key)), F.coalesce(body, F.lit(""))).alias("value"))
 
 
 def write_embeddings(df: DataFrame, key: str, vector: str, path: str) -> None:
@@ -79,10 +83,16 @@ def write_embeddings(df: DataFrame, key: str, vector: str, path: str) -> None:
 
 def read_embeddings(spark: SparkSession, path: str, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Read ``id,v0,...`` lines back as (id bigint, vector array<double>)."""
-    parts = F.split(F.col("value"), ",")
+    line = F.col("value")
+    comma = F.instr(line, ",")
+    rest = F.expr("substr(value, instr(value, ',') + 1)")
+    values = F.transform(F.split(rest, ","), lambda v: F.when(v == "", F.lit(None)).otherwise(v).try_cast("double"))
+    vec = (F.when(comma == 0, F.lit(None).cast("array<double>"))
+           .when(rest == "", F.array().cast("array<double>"))
+           .otherwise(values))
     return spark.read.text(path).select(
-        F.element_at(parts, 1).cast("long").alias(key),
-        F.slice(parts, 2, F.size(parts) - 1).cast("array<double>").alias(vector))
+        F.when(comma == 0, line).otherwise(F.substring_index(line, ",", 1)).cast("long").alias(key),
+        vec.alias(vector))
 
 
 def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
