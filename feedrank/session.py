@@ -67,3 +67,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     The writer creates it, so writers can refuse to overwrite an existing path.
     """
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Long plans (many joins of statistics tables) are cut here so that planning stays cheap
+    and a lost executor re-reads checkpoint files instead of recomputing upstream joins.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
