@@ -99,3 +99,8 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """One CSV file. Only the final write runs in a single task; the work upstream of the
     final exchange stays parallel."""
     df.repartition(1).write.mode("errorifexists").option("header", str(header).lower()).csv(path)
+
+
+def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key,value`` text lines (a cluster map, for example)."""
+    return df.select(F.concat_ws(",", _num_text(F.col(key)), _num_text(F.col(value))).alias("value"))
