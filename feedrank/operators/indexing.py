@@ -13,7 +13,10 @@ def dense_index(values: DataFrame, col: str, name: str) -> DataFrame:
     adds the row count of the ranges before it. Only one count per range is windowed
     globally, so the numbering scales with the number of ranges, not of values.
     """
-    ordered = values.select(col).distinct().orderBy(col).withColumn("_p", F.spark_partition_id())
+    from feedrank.session import cut
+    # Checkpointed so that every reader sees the same range numbers (adaptive execution may
+    # coalesce range partitions differently per reader).
+    ordered = cut(values.select(col).distinct().orderBy(col).withColumn("_p", F.spark_partition_id()))
     local = ordered.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy(col)))
     sizes = ordered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(

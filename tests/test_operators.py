@@ -190,3 +190,15 @@ def test_attach_preserves_rows_and_fills_defaults(spark):
     table = spark.createDataFrame([(1, 5), (None, 7)], "instanceId_userId long, n long")
     out = stats.attach(df, table, ["instanceId_userId"], {"n": 0})
     assert sorted((r.instanceId_userId or -1, r.n) for r in out.collect()) == [(-1, 7), (1, 5), (1, 5), (2, 0)]
+
+
+def test_grouped_running_sum_matches_window_under_a_hot_group(spark):
+    from pyspark.sql import Window
+    from feedrank.operators.ordering import grouped_row_number
+    # One group holds most rows; ties in the score are broken by the item.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 7).alias("g"),
+                                     (F.col("id") % 13).cast("double").alias("s"), F.col("id").alias("item"))
+    got = {(r.g, r.item): r.rank for r in grouped_row_number(df, ["g"], [F.col("s").desc(), "item"], "rank", 16).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("s").desc(), "item")
+    exp = {(r.g, r.item): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == exp
