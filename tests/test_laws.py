@@ -124,3 +124,9 @@ def test_owner_merge_is_idempotent(spark, sf01, tmp_path):
     expected = (log.where(F.col("day").isin(days)).groupBy("metadata_ownerId")
                 .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("instanceId_userId").alias("u")).collect())
     assert sorted((r[0], r[1], r[2]) for r in expected) == sorted((r[0], r[1], r[2]) for r in before)
+
+
+def test_sparse_lines_format(spark):
+    df = spark.createDataFrame([(7, 0, 0.25), (7, -1, 0.1), (7, -1, 0.0), (8, 3, 2.0)], "id long, i int, w double")
+    lines = sorted(r.value for r in sinks.sparse_lines(df, "id", "i", "w").collect())
+    assert lines == ["7,-1|0.0,-1|0.1,0|0.25", "8,3|2.0"]
