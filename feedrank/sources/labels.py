@@ -31,3 +31,23 @@ def cluster_map(topics: DataFrame, scheme: str) -> DataFrame:
 
 # Clustering names: the 70-cluster scheme and the one named 120.
 SCHEME_70, SCHEME_120 = "k70", "k120"
+
+
+def read_cluster_csv(spark, paths) -> DataFrame:
+    """Headerless cluster files: the first field is the post, the last the cluster.
+
+    Lines without both fields are skipped; one row per post, the smallest cluster winning.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = F.split(F.col("value"), ",")
+    rows = spark.read.text(paths).select(F.try_element_at(parts, F.lit(1)).try_cast("long").alias("objectId"),
+                                         F.try_element_at(parts, F.lit(-1)).try_cast("int").alias("cluster"))
+    return (rows.where(F.col("objectId").isNotNull() & F.col("cluster").isNotNull() & (F.size(parts) >= 2))
+            .groupBy("objectId").agg(F.min("cluster").alias("cluster")))
+
+
+def read_image_class_tsv(spark, paths) -> DataFrame:
+    """Headerless tab-separated class files ``path, class, score`` (the last two optional)."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return (spark.read.schema("path string, clazz int, score double").option("sep", "\t")
+            .option("header", "false").option("mode", "PERMISSIVE").csv(paths))

@@ -104,3 +104,22 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     """``key,value`` text lines (a cluster map, for example)."""
     return df.select(F.concat_ws(",", _num_text(F.col(key)), _num_text(F.col(value))).alias("value"))
+
+
+PREDICTION_COLUMNS = ["instanceId_userId", "instanceId_objectId", "prediction"]
+
+
+def write_predictions(df: DataFrame, path: str) -> None:
+    """Store (user, post, prediction) rows as Parquet for later blending."""
+    write_table(df.select(*PREDICTION_COLUMNS), path)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("instanceId_userId bigint, instanceId_objectId bigint, prediction double").parquet(path)
+
+
+def write_prediction_csv(df: DataFrame, path: str, score: str = "prediction", threshold: float = 0.0) -> None:
+    """Headed gzip CSV of the predicted class (score above ``threshold``) and the raw score."""
+    (df.select("instanceId_userId", "instanceId_objectId",
+               (F.col(score) > F.lit(threshold)).cast("int").alias("predicted_class"), F.col(score).alias("raw_score"))
+     .write.mode("errorifexists").option("header", "true").option("compression", "gzip").csv(path))

@@ -130,3 +130,25 @@ def test_sparse_lines_format(spark):
     df = spark.createDataFrame([(7, 0, 0.25), (7, -1, 0.1), (7, -1, 0.0), (8, 3, 2.0)], "id long, i int, w double")
     lines = sorted(r.value for r in sinks.sparse_lines(df, "id", "i", "w").collect())
     assert lines == ["7,-1|0.0,-1|0.1,0|0.25", "8,3|2.0"]
+
+
+def test_cluster_csv_uses_first_and_last_fields(spark, tmp_path):
+    from feedrank.sources.labels import read_cluster_csv
+    p = tmp_path / "clusters.csv"
+    p.write_text("7,0.5,42\n7,3\n8,x,9\nbad\n\n")
+    got = sorted((r.objectId, r.cluster) for r in read_cluster_csv(spark, str(p)).collect())
+    assert got == [(7, 3), (8, 9)]
+
+
+def test_image_class_tsv_defaults(spark, tmp_path):
+    from feedrank.sources.labels import image_classes_by_hash, read_image_class_tsv
+    p = tmp_path / "classes.tsv"
+    p.write_text("x/ab12_0.jpg\t3\t0.9\nab12_1.jpg\t5\t0.95\ncd_0.jpg\nef.jpg\t2\n")
+    got = {r.hash: (r.clazz, r.score) for r in image_classes_by_hash(read_image_class_tsv(spark, str(p))).collect()}
+    assert got == {"ab12": (5, 0.95), "cd": (-1, 0.0), "ef.jpg": (2, 0.0)}
+
+
+def test_predictions_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2, 0.5), (1, 2, None), (3, 4, -1.0)], "instanceId_userId long, instanceId_objectId long, prediction double")
+    sinks.write_predictions(df, str(tmp_path / "p"))
+    assert sorted(sinks.read_predictions(spark, str(tmp_path / "p")).collect(), key=repr) == sorted(df.collect(), key=repr)
