@@ -57,9 +57,17 @@ def count_distinct_with_null(name: str) -> Column:
     return F.count_distinct(F.col(name)) + F.max(F.col(name).isNull().cast("int"))
 
 
-def ratio_or(num: Column, den: Column, default: float = -1.0) -> Column:
-    """``num / den`` as double, or ``default`` when the denominator is zero or null."""
-    return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(default))
+def ratio_or(num: Column, den: Column, default: float = -1.0, compat: bool = False) -> Column:
+    """``num / den`` as double, or ``default`` when the denominator is zero or null.
+
+    ``compat=True`` keeps ``default`` only for 0/0 and gives signed infinity for x/0.
+    """
+    n, d = num.cast("double"), den.cast("double")
+    plain = F.coalesce(F.try_divide(n, d), F.lit(default))
+    if not compat:
+        return plain
+    return (F.when((d == 0) & (n > 0), F.lit(float("inf")))
+            .when((d == 0) & (n < 0), F.lit(float("-inf"))).otherwise(plain))
 
 
 def is_train() -> Column:

@@ -62,14 +62,15 @@ def object_image_class(log: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def image_class_profile(pairs: DataFrame, classes: DataFrame, entity: str, prefix: str,
-                        count_name: str, min_score: float = 1e-6) -> DataFrame:
+                        count_name: str, min_score: float = 1e-6, compat: bool = False) -> DataFrame:
     """Class profile of each entity's distinct images.
 
     ``count_name``: distinct classes (-1 included). Among images scoring above ``min_score``:
     ``<prefix>Cat`` the most frequent class with its share of scored images, and
     ``<prefix>Cat2`` the class of largest score sum with that sum's share of the total. With
     no scored image the classes are -1 and the shares and the count 0. Both levels are plain
-    aggregations, first by (entity, class), then by entity.
+    aggregations, first by (entity, class), then by entity. ``compat=True`` copies the first
+    winner and its share into the second, as the literal liked-image profile did.
     """
     scored = F.col("score") > F.lit(min_score)
     per_class = classify(pairs, classes).groupBy(entity, "clazz").agg(
@@ -80,6 +81,9 @@ def image_class_profile(pairs: DataFrame, classes: DataFrame, entity: str, prefi
         F.max(F.when(F.col("n") > 0, F.struct(F.col("n"), (-F.col("clazz")).alias("neg")))).alias("_c1"),
         F.max(F.when(F.col("n") > 0, F.struct(F.col("s"), (-F.col("clazz")).alias("neg")))).alias("_c2"))
     has = F.col("_n") > 0
+    if compat:
+        agg = agg.withColumn("_c2", F.struct(F.col("_c1.n").alias("s"), F.col("_c1.neg").alias("neg"))) \
+                 .withColumn("_s", F.col("_n"))
     return agg.select(
         entity,
         F.when(has, F.col("_classes")).otherwise(F.lit(0)).cast("long").alias(count_name),

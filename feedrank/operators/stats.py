@@ -32,14 +32,22 @@ def object_stats(log: DataFrame, signals=None) -> DataFrame:
         *signal_means("object", signals))
 
 
-def user_stats(log: DataFrame, signals=None) -> DataFrame:
-    """Per user: showings, distinct owners, signal means, membership states and poll share."""
+def user_stats(log: DataFrame, signals=None, compat: bool = False) -> DataFrame:
+    """Per user: showings, distinct owners, signal means, membership states and poll share.
+
+    ``compat=True`` reproduces the literal poll column: 1 only when every row has a positive
+    ``ctr_high`` (an integer division of that count by the rows), else 0.
+    """
+    if compat:
+        polls = F.expr("cast(count_if(auditweights_ctr_high > 0) div count(1) as double)")
+    else:
+        polls = F.avg(F.coalesce(F.col("metadata_numPolls") > 0, F.lit(False)).cast("double"))
     return log.groupBy(USER).agg(
         F.count(F.lit(1)).alias("userPopulation"),
         F.count_distinct(OWNER).alias("userOwnersCount"),
         *signal_means("user", signals),
         count_distinct_with_null("membership_status").alias("userCounts_membership_status"),
-        F.avg(F.coalesce(F.col("metadata_numPolls") > 0, F.lit(False)).cast("double")).alias("userMean_metadata_numPolls"))
+        polls.alias("userMean_metadata_numPolls"))
 
 
 def owner_stats(log: DataFrame, signals=None) -> DataFrame:
@@ -154,13 +162,17 @@ DAY_PARTS = {
 }
 
 
-def daypart_counts(all_rows: DataFrame, offset_hours: int = 3) -> DataFrame:
-    """Per user: rows and liked labelled rows in each local day part."""
+def daypart_counts(all_rows: DataFrame, offset_hours: int = 3, compat: bool = False) -> DataFrame:
+    """Per user: rows and liked labelled rows in each local day part.
+
+    ``compat=True`` keeps the literal rule in which hour 0 belongs to no part.
+    """
+    parts = {p: [h for h in hs if not (compat and h == 0)] for p, hs in DAY_PARTS.items()}
     hour = local_hour(F.col("audit_timestamp"), offset_hours)
     liked = is_train() & has_reaction("Liked")
     return all_rows.groupBy(USER).agg(
-        *[F.count_if(hour.isin(hs)).alias(f"user{p}Objects") for p, hs in DAY_PARTS.items()],
-        *[F.count_if(liked & hour.isin(hs)).alias(f"userLiked{p}Objects") for p, hs in DAY_PARTS.items()])
+        *[F.count_if(hour.isin(hs)).alias(f"user{p}Objects") for p, hs in parts.items()],
+        *[F.count_if(liked & hour.isin(hs)).alias(f"userLiked{p}Objects") for p, hs in parts.items()])
 
 
 def counter_range(log: DataFrame) -> DataFrame:

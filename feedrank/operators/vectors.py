@@ -37,11 +37,15 @@ def user_signal_vector(log: DataFrame, signals: list[str] | None = None) -> Data
 
 
 def owner_signal_vector(log: DataFrame, signals: list[str] | None = None,
-                        recency: str = "auditweights_dailyRecency") -> DataFrame:
-    """Row count, gender-1 share, means of the signals and recency, and max recency / count."""
+                        recency: str = "auditweights_dailyRecency", compat: bool = False) -> DataFrame:
+    """Row count, gender-1 share, means of the signals and recency, and max recency / count.
+
+    ``compat=True`` computes the gender share by integer division (1 only if all rows are 1).
+    """
     signals = signals or VECTOR_SIGNALS
     n = F.count(F.lit(1)).cast("double")
-    aggs = [n, F.avg(F.coalesce(F.col("user_gender") == 1, F.lit(False)).cast("double"))]
+    share = F.avg(F.coalesce(F.col("user_gender") == 1, F.lit(False)).cast("double"))
+    aggs = [n, F.floor(share).cast("double") if compat else share]
     aggs += [F.avg(zero_if_null(s)) for s in signals + [recency]]
     aggs.append(F.max(zero_if_null(recency)) / n)
     return log.groupBy(OWNER).agg(F.array(*aggs).alias("vector"))
@@ -58,20 +62,20 @@ def user_owner_matrix(log: DataFrame, min_owner_rows: int = 101, min_user_rows:
             .select(USER, "owner_index", "rows"))
 
 
-def _activity_aggs(cls: str, images: str, liked, disliked) -> list:
+def _activity_aggs(cls: str, images: str, liked, disliked, compat: bool = False) -> list:
     n = F.count(F.lit(1)).cast("double")
-    like_n = F.count_if(liked).cast("double")
+    like_n = F.count_if(disliked if compat else liked).cast("double")
     dislike_n = F.count_if(disliked).cast("double")
     return ([F.count_if(F.col("audit_clientType") == d).cast("double") for d in DEVICES]
             + [F.avg(F.col(images).cast("double")), dislike_n, dislike_n / n, like_n, like_n / n]
             + [F.count_if(F.col(cls) == k).cast("double") for k in range(N_CLASSES)])
 
 
-def user_activity_vector(features: DataFrame) -> DataFrame:
+def user_activity_vector(features: DataFrame, compat: bool = False) -> DataFrame:
     """33 values per user from photo feature rows: device counts, mean image count, dislike and
     like counts and rates, counts of each predicted class, mean post-day popularity (twice)
-    and mean show delay."""
-    aggs = _activity_aggs("myCat", "imagesN", F.col("isLiked") == 1, F.col("isDisLiked") == 1)
+    and mean show delay. ``compat=True`` counts dislikes as likes, as the literal code did."""
+    aggs = _activity_aggs("myCat", "imagesN", F.col("isLiked") == 1, F.col("isDisLiked") == 1, compat)
     aggs += [F.avg(F.col("objectDayPopulation").cast("double"))] * 2
     aggs.append(F.avg(F.col("showDelay").cast("double")))
     return features.groupBy(USER).agg(F.array(*aggs).alias("vector"))

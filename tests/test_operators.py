@@ -202,3 +202,40 @@ def test_grouped_running_sum_matches_window_under_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy(F.col("s").desc(), "item")
     exp = {(r.g, r.item): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == exp
+
+
+def test_dayparts_compat_leaves_hour_zero_out(spark):
+    h = 3_600_000
+    df = feed(spark, [{"audit_timestamp": (hh - 3) * h + 24 * h, "instanceId_objectId": i}
+                      for i, hh in enumerate([0, 5, 9, 16, 20, 23])])
+    r = stats.daypart_counts(df, 3, compat=True).first()
+    assert (r.userNightObjects, r.userDeepNightObjects, r.userMorningObjects, r.userWorkObjects,
+            r.userEveningObjects) == (1, 1, 1, 1, 1)
+
+
+def test_feed_sessions_compat_never_splits(spark):
+    df = photo(spark, [{"instanceId_objectId": o, "audit_timestamp": t} for o, t in [(1, 0), (2, 600000), (3, 1200001)]])
+    got = sorted((r.instanceId_objectId, r.userObjectFeedSize, r.userObjectFeedIndex)
+                 for r in sequences.feed_sessions(df, 600000, compat=True).collect())
+    assert got == [(1, 3, 2), (2, 3, 1), (3, 3, 0)]
+
+
+def test_ratio_fix_and_compat(spark):
+    from feedrank.functions.columns import ratio_or
+    df = spark.createDataFrame([(0.0, 0.0), (3.0, 0.0), (1.0, 4.0)], "n double, d double")
+    fixed = [r[0] for r in df.select(ratio_or(F.col("n"), F.col("d"))).collect()]
+    compat = [r[0] for r in df.select(ratio_or(F.col("n"), F.col("d"), compat=True)).collect()]
+    assert fixed == [-1.0, -1.0, 0.25] and compat == [-1.0, float("inf"), 0.25]
+
+
+def test_poll_share_fix_and_compat(spark):
+    df = feed(spark, [{"metadata_numPolls": 1, "auditweights_ctr_high": 0.5}, {"metadata_numPolls": 0, "auditweights_ctr_high": 0.0}])
+    assert stats.user_stats(df).first().userMean_metadata_numPolls == 0.5
+    assert stats.user_stats(df, compat=True).first().userMean_metadata_numPolls == 0.0
+
+
+def test_profile_compat_copies_first_winner(spark):
+    classes = spark.createDataFrame([("h1", 1, 0.125), ("h2", 1, 0.125), ("h3", 2, 0.75)], "hash string, clazz int, score double")
+    pairs = spark.createDataFrame([(7, "h1"), (7, "h2"), (7, "h3")], "u long, hash string")
+    r = categories.image_class_profile(pairs, classes, "u", "userLiked", "n", compat=True).first()
+    assert (r.userLikedCat, r.userLikedCat2) == (1, 1) and math.isclose(r.userLikedCatPercent2, 2 / 3)
