@@ -30,7 +30,10 @@ def mode_ranges(mode: str, n_days: int, test_days: int = 7, val_days: int = 7,
                 submit_days: int = 21, submit2_days: int = 27) -> dict[str, Range]:
     """The (history, current, all) ranges of ``mode`` over ``n_days`` training days."""
     n = n_days
-    clamp = lambda i: max(0, min(n, i))
+
+    def clamp(i: int) -> int:
+        return max(0, min(n, i))
+
     if mode == "ForTrain":
         cut1, cut2 = clamp(n - test_days - val_days), clamp(n - test_days)
         return {"history": Range(0, cut1), "current": Range(cut1, cut2), "all": Range(0, cut2)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.columns import first_element, has_reaction, is_train, zero_if_null
+from feedrank.functions.columns import first_element, has_reaction, zero_if_null
 from feedrank.operators.indexing import dense_index
 
 USER, OWNER = "instanceId_userId", "metadata_ownerId"

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.functions.columns import REACTIONS, has_reaction, reaction_flag, zero_if_null
+from feedrank.functions.columns import REACTIONS, reaction_flag, zero_if_null
 from feedrank.functions.scalars import array_features as _array_features
 from feedrank.functions.scalars import time_deltas as _time_deltas
 from feedrank.operators import collapse, ranking, splits, stats
-from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, as_long, row_key, table, train_rows
+from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, row_key, table, train_rows
 
 
 def owner_affinity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,3 @@ def train_rows(spark: SparkSession, data_dir: str, name: str = "feed_shows") ->
 def row_key(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The usual identifying columns of an impression row, then ``extra``."""
     return df.select(USER, OBJECT, DEVICE, TS, *(extra or []))
-
-
-def as_long(df: DataFrame, *names: str) -> DataFrame:
-    return df.withColumns({n: F.col(n).cast("long") for n in names})

@@ -41,6 +41,14 @@ def _attach_all(df: DataFrame, groups: list[tuple[list[DataFrame], list[str], di
     return df
 
 
+def _rows_per(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def _distinct_per(df: DataFrame, key: str, other: str, name: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count_distinct(other).alias(name))
+
+
 def _zeros(*names: str) -> dict:
     return {n: 0 for n in names}
 
@@ -70,7 +78,9 @@ def collab_features(log: DataFrame, topics: DataFrame, classes: DataFrame, mode:
     rows = categories.with_topic(rows, topics)
     rows = rows.withColumn("ageDays", F.expr("(audit_timestamp - metadata_createdAt) div 86400000"))
 
-    liked_hist = lambda keys, name: stats.liked_counts(hist, keys, name)
+    def liked_hist(keys, name):
+        return stats.liked_counts(hist, keys, name)
+
     user_tables = [
         stats.user_stats(allr),
         stats.user_feedback_counts(hist),
@@ -166,11 +176,11 @@ def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mo
     rows = rows.withColumn("ageDays", F.expr("(audit_timestamp - metadata_createdAt) div 86400000"))
     collab_train = collab_log.where(F.col("split") == "train")
     img_counts = categories.image_counts(allr).withColumnRenamed("hash", "firstImage")
-    liked_hist = lambda keys, name: stats.liked_counts(hist, keys, name)
-    pop = lambda df, key, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    users = lambda df, key, name: df.groupBy(key).agg(F.count_distinct(USER if key != USER else OWNER).alias(name))
+    def liked_hist(keys, name):
+        return stats.liked_counts(hist, keys, name)
+
     out = _attach_all(rows, [
-        ([pop(allr, USER, "userPopulation"), users(allr, USER, "userOwnersCount"),
+        ([_rows_per(allr, USER, "userPopulation"), _distinct_per(allr, USER, OWNER, "userOwnersCount"),
           stats.user_feedback_counts(hist, {"userLikedPopulation": "Liked", "userDisLikedPopulation": "Disliked"}),
           stats.daypart_counts(allr, 3),
           _profile(allr, classes, USER, "user", "userUniqueCatsCount"),
@@ -178,7 +188,7 @@ def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mo
          {**_zeros("userTrainPopulation", "userLikedPopulation", "userDisLikedPopulation"),
           **_profile_defaults("user", "userUniqueCatsCount"),
           **_profile_defaults("userLiked", "userUniqueCatsLikedCount")}),
-        ([pop(allr, OWNER, "ownerPopulation"), users(allr, OWNER, "ownerUsersCount"),
+        ([_rows_per(allr, OWNER, "ownerPopulation"), _distinct_per(allr, OWNER, USER, "ownerUsersCount"),
           liked_hist([OWNER], "ownerLikedPopulation"),
           _profile(allr, classes, OWNER, "owner", "ownerUniqueCatsCount"),
           stats.owner_audience(collab_train)], [OWNER],
@@ -186,7 +196,7 @@ def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mo
           "ownerCollabGender": 0.5, "ownerCollabRegionSize": 0.0, "collab_auditweights_ctr_gender": 0.0,
           "collab_auditweights_svd_spark": 0.0, "collab_auditweights_svd_sparkSTD": 0.0,
           "collab_auditweights_userOwner_CREATE_LIKE": 0.0, "collab_auditweights_userOwner_CREATE_LIKESTD": 0.0}),
-        ([pop(allr, OBJECT, "objectPopulation"), allr.groupBy(OBJECT).agg(F.count_distinct(USER).alias("objectUsersCount")),
+        ([_rows_per(allr, OBJECT, "objectPopulation"), allr.groupBy(OBJECT).agg(F.count_distinct(USER).alias("objectUsersCount")),
           categories.object_image_class(cur, classes)], [OBJECT], {}),
         ([stats.pair_counts(allr), liked_hist([USER, OWNER], "userOwnerLikedPopulation")], [USER, OWNER],
          {"userOwnerLikedPopulation": 0}),
@@ -228,23 +238,24 @@ def text_features(log: DataFrame, collab_log: DataFrame, texts: DataFrame, topic
     txt = text_flags(txt.select(F.col("objectId").alias(OBJECT), "objectFixetTimes",
                                 F.coalesce(F.size("_p.preprocessed"), F.lit(0)).alias("tokensN"),
                                 F.col("_p.text").alias("text"))).drop("text")
-    liked_hist = lambda keys, name: stats.liked_counts(hist, keys, name)
-    pop = lambda df, key, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    def liked_hist(keys, name):
+        return stats.liked_counts(hist, keys, name)
+
     out = _attach_all(rows, [
-        ([pop(allr, USER, "userPopulation"), allr.groupBy(USER).agg(F.count_distinct(OWNER).alias("userOwnersCount")),
+        ([_rows_per(allr, USER, "userPopulation"), allr.groupBy(USER).agg(F.count_distinct(OWNER).alias("userOwnersCount")),
           stats.user_feedback_counts(hist, {"userLikedPopulation": "Liked", "userDisLikedPopulation": "Disliked",
                                             "userClickedPopulation": "Clicked", "userResharedPopulation": "ReShared"}),
           stats.daypart_counts(allr, 3), categories.topic_diversity(allr_t, USER, "userCatCount")], [USER],
          {**_zeros("userTrainPopulation", "userLikedPopulation", "userDisLikedPopulation", "userClickedPopulation",
                    "userResharedPopulation"), "userCatCount": -1}),
-        ([pop(allr, OWNER, "ownerPopulation"), allr.groupBy(OWNER).agg(F.count_distinct(USER).alias("ownerUsersCount")),
+        ([_rows_per(allr, OWNER, "ownerPopulation"), allr.groupBy(OWNER).agg(F.count_distinct(USER).alias("ownerUsersCount")),
           liked_hist([OWNER], "ownerLikedPopulation"), categories.topic_diversity(allr_t, OWNER, "ownerCatCount"),
           stats.owner_audience(collab_train)], [OWNER],
          {"ownerLikedPopulation": 0, "ownerCatCount": -1, "ownerCollabGender": 0.5, "ownerCollabRegionSize": 0.0,
           "collab_auditweights_ctr_gender": 0.0, "collab_auditweights_svd_spark": 0.0,
           "collab_auditweights_svd_sparkSTD": 0.0, "collab_auditweights_userOwner_CREATE_LIKE": 0.0,
           "collab_auditweights_userOwner_CREATE_LIKESTD": 0.0}),
-        ([pop(allr, OBJECT, "objectPopulation"), allr.groupBy(OBJECT).agg(F.count_distinct(USER).alias("objectUsersCount")),
+        ([_rows_per(allr, OBJECT, "objectPopulation"), allr.groupBy(OBJECT).agg(F.count_distinct(USER).alias("objectUsersCount")),
           txt], [OBJECT], _zeros("objectFixetTimes", "tokensN", "hasUrl", "hasOk")),
         ([stats.pair_counts(allr), liked_hist([USER, OWNER], "userOwnerLikedPopulation")], [USER, OWNER],
          {"userOwnerLikedPopulation": 0}),

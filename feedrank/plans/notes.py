@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.functions.columns import is_train
 from feedrank.functions.scalars import text_flags as _text_flags
 from feedrank.operators import categories, collapse, splits, text
 from feedrank.plans.common import OBJECT, USER, table

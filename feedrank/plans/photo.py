@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.functions.columns import first_element, has_reaction, is_train
+from feedrank.functions.columns import has_reaction, is_train
 from feedrank.functions.scalars import calendar_features as _calendar
 from feedrank.operators import categories, collapse, sequences, splits, stats
-from feedrank.operators.indexing import dense_index
-from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, row_key, table
+from feedrank.plans.common import DEVICE, OWNER, USER, row_key, table
 from feedrank.sources.labels import image_classes_by_hash
 
 

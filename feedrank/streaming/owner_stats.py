@@ -53,7 +53,9 @@ def merge_day(spark: SparkSession, log: DataFrame, day, state_dir: str) -> bool:
     else:
         merged = delta.withColumns({"ownerPopulation": F.lit(0).cast("long"), "sumCtrHigh": F.lit(0.0),
                                     "ownerUsersCount": F.lit(0).cast("long")})
-    z = lambda c, t: F.coalesce(F.col(c), F.lit(0).cast(t))
+    def z(c, t):
+        return F.coalesce(F.col(c), F.lit(0).cast(t))
+
     merged = merged.select(
         OWNER, (z("ownerPopulation", "long") + z("_n", "long")).alias("ownerPopulation"),
         (z("sumCtrHigh", "double") + z("_s", "double")).alias("sumCtrHigh"),
