@@ -145,6 +145,26 @@ def _submission_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", (has_reaction("Liked") & ~has_reaction("Unliked")).cast("int"))
 
 
+def _holdout_scores(spark: SparkSession, rows: DataFrame, max_iter: int, holdout_days: int) -> DataFrame:
+    """Fit on all but the last ``holdout_days`` training days and score those days."""
+    train = _submission_label(rows.where(is_train()))
+    days = splits.training_days(train)
+    ranges = splits.mode_ranges("ForTest", len(days), test_days=holdout_days)
+    early = train.where(splits.range_filter(days, ranges["history"]))
+    late = train.where(splits.range_filter(days, ranges["current"]))
+    _, _, _, (late_s,) = fit_like_model(spark, early, [late], max_iter)
+    return late_s.withColumn("y", has_reaction("Liked").cast("int"))
+
+
+def like_model_holdout_auc(spark: SparkSession, data_dir: str, max_iter: int = 40,
+                           holdout_days: int = 7) -> DataFrame:
+    """Per-user ROC AUC of the like model on the last ``holdout_days`` training days, fitted on
+    the earlier days, for users with liked and unliked rows there."""
+    scored = _holdout_scores(spark, _rows(spark, data_dir), max_iter, holdout_days)
+    out = metrics.auc_by_group(scored, [USER], "margin", "y")
+    return out.where(F.col("auc").isNotNull()).select(USER, "positives", "negatives", "auc")
+
+
 def feed_ranking_submission(spark: SparkSession, data_dir: str, max_iter: int = 40,
                             holdout_days: int = 7) -> DataFrame:
     """Train on labelled rows, score every test row and rank each test user's posts.
@@ -155,12 +175,7 @@ def feed_ranking_submission(spark: SparkSession, data_dir: str, max_iter: int =
     """
     rows = _rows(spark, data_dir)
     train = _submission_label(rows.where(is_train()))
-    days = splits.training_days(train)
-    ranges = splits.mode_ranges("ForTest", len(days), test_days=holdout_days)
-    early = train.where(splits.range_filter(days, ranges["history"]))
-    late = train.where(splits.range_filter(days, ranges["current"]))
-    _, _, _, (late_s,) = fit_like_model(spark, early, [late], max_iter)
-    per_user = metrics.auc_by_group(late_s.withColumn("y", has_reaction("Liked").cast("int")), [USER], "margin", "y")
+    per_user = metrics.auc_by_group(_holdout_scores(spark, rows, max_iter, holdout_days), [USER], "margin", "y")
     holdout = per_user.where(F.col("auc").isNotNull()).agg(F.avg("auc")).first()[0]
     log.info("holdout mean per-user AUC: %s", holdout)
 

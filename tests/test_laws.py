@@ -152,3 +152,10 @@ def test_predictions_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, 2, 0.5), (1, 2, None), (3, 4, -1.0)], "instanceId_userId long, instanceId_objectId long, prediction double")
     sinks.write_predictions(df, str(tmp_path / "p"))
     assert sorted(sinks.read_predictions(spark, str(tmp_path / "p")).collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_holdout_per_user_auc_beats_constant(spark, sf01):
+    out = models.like_model_holdout_auc(spark, sf01, max_iter=20)
+    rows = out.collect()
+    assert rows and all(0.0 <= r.auc <= 1.0 and r.positives > 0 and r.negatives > 0 for r in rows)
+    assert sum(r.auc for r in rows) / len(rows) > 0.5
