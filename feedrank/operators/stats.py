@@ -24,12 +24,14 @@ def signal_means(prefix: str, signals=None) -> list[Column]:
     return [mean0(src).alias(f"{prefix}Mean_{name}") for name, src in signals]
 
 
+def object_stat_aggs(signals=None) -> list[Column]:
+    return [F.count(F.lit(1)).alias("objectPopulation"), F.count_distinct(USER).alias("objectUsersCount"),
+            *signal_means("object", signals)]
+
+
 def object_stats(log: DataFrame, signals=None) -> DataFrame:
     """Per post: showings, distinct viewers and null-as-zero signal means."""
-    return log.groupBy(OBJECT).agg(
-        F.count(F.lit(1)).alias("objectPopulation"),
-        F.count_distinct(USER).alias("objectUsersCount"),
-        *signal_means("object", signals))
+    return log.groupBy(OBJECT).agg(*object_stat_aggs(signals))
 
 
 def user_stats(log: DataFrame, signals=None, compat: bool = False) -> DataFrame:
@@ -38,34 +40,38 @@ def user_stats(log: DataFrame, signals=None, compat: bool = False) -> DataFrame:
     ``compat=True`` reproduces the literal poll column: 1 only when every row has a positive
     ``ctr_high`` (an integer division of that count by the rows), else 0.
     """
+    return log.groupBy(USER).agg(*user_stat_aggs(signals, compat))
+
+
+def user_stat_aggs(signals=None, compat: bool = False) -> list[Column]:
     if compat:
         polls = F.expr("cast(count_if(auditweights_ctr_high > 0) div count(1) as double)")
     else:
         polls = F.avg(F.coalesce(F.col("metadata_numPolls") > 0, F.lit(False)).cast("double"))
-    return log.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("userPopulation"),
-        F.count_distinct(OWNER).alias("userOwnersCount"),
-        *signal_means("user", signals),
-        count_distinct_with_null("membership_status").alias("userCounts_membership_status"),
-        polls.alias("userMean_metadata_numPolls"))
+    return [F.count(F.lit(1)).alias("userPopulation"), F.count_distinct(OWNER).alias("userOwnersCount"),
+            *signal_means("user", signals),
+            count_distinct_with_null("membership_status").alias("userCounts_membership_status"),
+            polls.alias("userMean_metadata_numPolls")]
+
+
+def owner_stat_aggs(signals=None) -> list[Column]:
+    return [F.count(F.lit(1)).alias("ownerPopulation"), F.count_distinct(USER).alias("ownerUsersCount"),
+            count_distinct_with_null(AUTHOR).alias("ownerCount_authors"), *signal_means("owner", signals)]
 
 
 def owner_stats(log: DataFrame, signals=None) -> DataFrame:
     """Per owner: showings, distinct viewers and authors, signal means."""
-    return log.groupBy(OWNER).agg(
-        F.count(F.lit(1)).alias("ownerPopulation"),
-        F.count_distinct(USER).alias("ownerUsersCount"),
-        count_distinct_with_null(AUTHOR).alias("ownerCount_authors"),
-        *signal_means("owner", signals))
+    return log.groupBy(OWNER).agg(*owner_stat_aggs(signals))
+
+
+def author_stat_aggs(signals=(("auditweights_ctr_high", "auditweights_ctr_high"),)) -> list[Column]:
+    return [F.count(F.lit(1)).alias("authorPopulation"), F.count_distinct(USER).alias("authorUsersCount"),
+            F.count_distinct(OWNER).alias("authorCount_owners"), *signal_means("author", list(signals))]
 
 
 def author_stats(log: DataFrame, signals=(("auditweights_ctr_high", "auditweights_ctr_high"),)) -> DataFrame:
     """Per author (null authors form one group): showings, viewers, owners and signal means."""
-    return log.groupBy(AUTHOR).agg(
-        F.count(F.lit(1)).alias("authorPopulation"),
-        F.count_distinct(USER).alias("authorUsersCount"),
-        F.count_distinct(OWNER).alias("authorCount_owners"),
-        *signal_means("author", list(signals)))
+    return log.groupBy(AUTHOR).agg(*author_stat_aggs(signals))
 
 
 def pair_counts(log: DataFrame, keys=(USER, OWNER), name: str = "userOwnerPopulation") -> DataFrame:
@@ -88,27 +94,48 @@ FEEDBACK_COUNTS = {
 }
 
 
+def _within(cond: Column | None) -> Column:
+    return F.lit(True) if cond is None else cond
+
+
+def feedback_count_aggs(kinds: dict | None = None, cond: Column | None = None) -> list[Column]:
+    """Aggregates: rows (``userTrainPopulation``) and rows holding each reaction, among rows
+    where ``cond`` holds (all rows when None). Lets history counts share a pass over a
+    larger slice that contains the history."""
+    kinds = kinds or FEEDBACK_COUNTS
+    c = _within(cond)
+    return [F.count_if(c).alias("userTrainPopulation"),
+            *[F.count_if(c & has_reaction(k)).alias(name) for name, k in kinds.items()]]
+
+
+def liked_count_agg(name: str, cond: Column | None = None) -> Column:
+    return F.count_if(_within(cond) & has_reaction("Liked")).alias(name)
+
+
+def liked_mean_aggs(cond: Column | None = None) -> list[Column]:
+    """Aggregates: null-as-zero means of five signals and the poll share over liked rows
+    (where ``cond`` holds); 0.0 without such rows."""
+    liked = _within(cond) & has_reaction("Liked")
+    means = [F.coalesce(F.avg(F.when(liked, zero_if_null(src))), F.lit(0.0)).alias(f"userLikedMean_{name}")
+             for name, src in SIGNALS[:5]]
+    polls = F.coalesce(F.avg(F.when(liked, F.coalesce(F.col("metadata_numPolls") > 0, F.lit(False)).cast("double"))),
+                       F.lit(0.0)).alias("userLikedMean_metadata_numPolls")
+    return means + [polls]
+
+
 def user_feedback_counts(history: DataFrame, kinds: dict | None = None) -> DataFrame:
     """Per user: labelled rows and rows holding each reaction, in one pass."""
-    kinds = kinds or FEEDBACK_COUNTS
-    return history.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("userTrainPopulation"),
-        *[F.count_if(has_reaction(k)).alias(name) for name, k in kinds.items()])
+    return history.groupBy(USER).agg(*feedback_count_aggs(kinds))
 
 
 def liked_counts(history: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Rows whose feedback holds 'Liked', per key (0 for keys with no like)."""
-    return history.groupBy(*keys).agg(F.count_if(has_reaction("Liked")).alias(name))
+    return history.groupBy(*keys).agg(liked_count_agg(name))
 
 
 def user_liked_means(history: DataFrame) -> DataFrame:
     """Null-as-zero means of five signals and the poll share over each user's liked rows."""
-    liked = has_reaction("Liked")
-    means = [F.coalesce(F.avg(F.when(liked, zero_if_null(src))), F.lit(0.0)).alias(f"userLikedMean_{name}")
-             for name, src in SIGNALS[:5]]
-    polls = F.coalesce(F.avg(F.when(liked, F.coalesce(F.col("metadata_numPolls") > 0, F.lit(False)).cast("double"))),
-                       F.lit(0.0)).alias("userLikedMean_metadata_numPolls")
-    return history.groupBy(USER).agg(*means, polls)
+    return history.groupBy(USER).agg(*liked_mean_aggs())
 
 
 def owner_like_rates(log: DataFrame) -> DataFrame:

@@ -28,8 +28,17 @@ AUTHOR = "metadata_authorId"
 
 
 def _merge(tables: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Outer-join statistic tables that share ``keys`` into one table."""
-    return reduce(lambda a, b: a.join(b, keys, "full"), tables)
+    """Outer-join statistic tables that share ``keys`` into one table; keys compare
+    null-safely, so a null key (an unknown author, say) stays one row."""
+
+    def join(a: DataFrame, b: DataFrame) -> DataFrame:
+        b = b.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+        cond = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
+        out = a.join(b, cond, "full")
+        return out.withColumns({k: F.coalesce(F.col(k), F.col(f"_r_{k}")) for k in keys}).drop(
+            *[f"_r_{k}" for k in keys])
+
+    return reduce(join, tables)
 
 
 def _attach_all(df: DataFrame, groups: list[tuple[list[DataFrame], list[str], dict]]) -> DataFrame:
@@ -67,10 +76,10 @@ def _profile_defaults(prefix: str, count_name: str) -> dict:
 def collab_features(log: DataFrame, topics: DataFrame, classes: DataFrame, mode: str = "ForTest",
                     lookahead: bool = True) -> DataFrame:
     """The collab track's feature table (about 150 columns)."""
-    sl = splits.slices(log, mode)
+    days = splits.training_days(log)
+    sl = splits.slices(log, mode, days)
     hist, cur, allr = sl["history"], sl["current"], sl["all"]
     allr_t = categories.with_topic(allr, topics)
-    hist_t = categories.with_topic(hist, topics)
     carry = [c for c in log.columns if c not in collapse.IMPRESSION_KEY + ["feedback", "day", "split"]]
     rows = collapse.collapse_collab(cur, carry=carry)
     rows = rows.drop("audit_timestamp").withColumnRenamed("showAt", TS)
@@ -78,25 +87,26 @@ def collab_features(log: DataFrame, topics: DataFrame, classes: DataFrame, mode:
     rows = categories.with_topic(rows, topics)
     rows = rows.withColumn("ageDays", F.expr("(audit_timestamp - metadata_createdAt) div 86400000"))
 
-    def liked_hist(keys, name):
-        return stats.liked_counts(hist, keys, name)
-
+    # History is always inside the all slice, so history counts are conditional aggregates in
+    # the same pass over the all slice: one aggregation per key.
+    h = splits.slice_filters(log, mode, days)["history"]
     user_tables = [
-        stats.user_stats(allr),
-        stats.user_feedback_counts(hist),
-        stats.user_liked_means(hist),
-        categories.topic_diversity(allr_t, USER, "userCatCount"),
+        allr_t.groupBy(USER).agg(*stats.user_stat_aggs(), *stats.feedback_count_aggs(cond=h),
+                                 *stats.liked_mean_aggs(cond=h), F.count_distinct("textCat").alias("userCatCount")),
         _profile(allr, classes, USER, "user", "userUniqueCatsCount"),
         _profile(hist.where(has_reaction("Liked")), classes, USER, "userLiked", "userUniqueCatsLikedCount"),
     ]
     owner_tables = [
-        stats.owner_stats(allr),
-        liked_hist([OWNER], "ownerLikedPopulation"),
-        categories.topic_diversity(allr_t, OWNER, "ownerCatCount"),
+        allr_t.groupBy(OWNER).agg(*stats.owner_stat_aggs(), stats.liked_count_agg("ownerLikedPopulation", h),
+                                  F.count_distinct("textCat").alias("ownerCatCount")),
         _profile(allr, classes, OWNER, "owner", "ownerUniqueCatsCount"),
     ]
     object_tables = [stats.object_stats(allr), categories.object_image_class(cur, image_classes_by_hash_passthrough(classes))]
-    author_tables = [stats.author_stats(allr, SIGNALS), liked_hist([AUTHOR], "authorLikedPopulation")]
+    author_tables = [allr.groupBy(AUTHOR).agg(*stats.author_stat_aggs(SIGNALS), stats.liked_count_agg("authorLikedPopulation", h))]
+
+    def pair(keys, rows_name, liked_name, df=allr):
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(rows_name), stats.liked_count_agg(liked_name, h))
+
     out = _attach_all(rows, [
         (user_tables, [USER], {**_zeros("userTrainPopulation", "userLikedPopulation", "userDisLikedPopulation",
                                         "userClickedPopulation", "userUnlikedPopulation", "userResharedPopulation"),
@@ -108,14 +118,12 @@ def collab_features(log: DataFrame, topics: DataFrame, classes: DataFrame, mode:
                                  **_profile_defaults("owner", "ownerUniqueCatsCount")}),
         (object_tables, [OBJECT], {}),
         (author_tables, [AUTHOR], {"authorLikedPopulation": 0}),
-        ([stats.pair_counts(allr), liked_hist([USER, OWNER], "userOwnerLikedPopulation")], [USER, OWNER],
+        ([pair([USER, OWNER], "userOwnerPopulation", "userOwnerLikedPopulation")], [USER, OWNER],
          {"userOwnerLikedPopulation": 0}),
-        ([stats.pair_counts(allr, (USER, DEVICE), "userDevicePopulation"),
-          liked_hist([USER, DEVICE], "userDeviceLikedPopulation")], [USER, DEVICE],
+        ([pair([USER, DEVICE], "userDevicePopulation", "userDeviceLikedPopulation")], [USER, DEVICE],
          {"userDevicePopulation": 0, "userDeviceLikedPopulation": 0}),
         ([stats.object_age_counts(allr)], [OBJECT, "ageDays"], {"objectDayPopulation": 0}),
-        ([categories.topic_counts(allr_t).drop("userCatLikedPopulation"),
-          stats.liked_counts(hist_t, [USER, "textCat"], "userCatLikedPopulation")], [USER, "textCat"],
+        ([pair([USER, "textCat"], "userCatPopulation", "userCatLikedPopulation", allr_t)], [USER, "textCat"],
          {"userCatPopulation": 0, "userCatLikedPopulation": 0}),
         ([stats.pair_counts(allr_t, (OWNER, "textCat"), "ownerCatPopulation")], [OWNER, "textCat"],
          {"ownerCatPopulation": 0}),

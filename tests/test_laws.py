@@ -159,3 +159,14 @@ def test_holdout_per_user_auc_beats_constant(spark, sf01):
     rows = out.collect()
     assert rows and all(0.0 <= r.auc <= 1.0 and r.positives > 0 and r.negatives > 0 for r in rows)
     assert sum(r.auc for r in rows) / len(rows) > 0.5
+
+
+@pytest.mark.parametrize("name,keys", [
+    ("collab_feature_table", ["instanceId_objectId", "metadata_ownerId", "instanceId_userId", "audit_clientType"]),
+    ("image_feature_table", ["instanceId_objectId", "metadata_ownerId", "instanceId_userId", "audit_clientType"]),
+    ("text_feature_table", ["instanceId_userId", "instanceId_objectId"]),
+])
+def test_feature_tables_have_one_row_per_collapsed_impression(spark, name, keys):
+    from feedrank.plans import features
+    df = getattr(features, name)(spark, os.path.join(oracle.data_root(), "odd")).cache()
+    assert df.count() == df.select(*keys).distinct().count() > 0
