@@ -89,3 +89,9 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     harmless because they are interchangeable.
     """
     return df.withColumn(name, F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def read_texts(spark: SparkSession, paths: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Read several text corpora (for example training and test) as one table of ``columns``."""
+    df = read_paths(spark, "post_texts", paths)
+    return df.select(*(columns or df.columns))

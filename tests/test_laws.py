@@ -170,3 +170,24 @@ def test_feature_tables_have_one_row_per_collapsed_impression(spark, name, keys)
     from feedrank.plans import features
     df = getattr(features, name)(spark, os.path.join(oracle.data_root(), "odd")).cache()
     assert df.count() == df.select(*keys).distinct().count() > 0
+
+
+def test_top_k_rows_breaks_ties_by_smaller_id():
+    from feedrank.operators.documents import top_k_rows
+    sims = np.array([[0.0, 0.0, 0.0, 0.0, 0.0], [0.5, 0.9, 0.5, -np.inf, 0.5]])
+    ids = np.array([40, 10, 30, 20, 50])
+    idx, vals = top_k_rows(sims, ids, 3)
+    assert ids[idx[0]].tolist() == [10, 20, 30]
+    assert ids[idx[1]].tolist() == [10, 30, 40] and vals[1].tolist() == [0.9, 0.5, 0.5]
+
+
+def test_similar_documents_with_zero_vectors_and_ties(spark):
+    from feedrank.operators.documents import nearest_neighbours
+    # Made-up vectors for the test: duplicates, a zero vector and a null vector.
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0]), (5, None), (6, [2.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for block_rows in (1, 100):
+        got = {(r.vec_id, r.rank): (r.neighbor, round(r.cosine, 12)) for r in nearest_neighbours(df, 2, block_rows=block_rows).collect()}
+        assert got[(1, 1)] == (2, 1.0) and got[(1, 2)] == (6, 1.0)
+        assert got[(4, 1)] == (1, 0.0) and got[(4, 2)] == (2, 0.0)
+        assert got[(3, 1)] == (1, 0.0) and got[(3, 2)] == (2, 0.0)
