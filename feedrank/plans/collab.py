@@ -518,9 +518,9 @@ def user_owner_affinity_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user with two or more strong-affinity rows: their owners, sorted, repeats kept.
     Also written as text lines ``user;owner,owner``."""
     from feedrank.operators.vectors import affinity_lists
-    from feedrank.session import fresh_dir
+    from feedrank.session import cut, fresh_dir
     from feedrank.sources import sinks
-    lists = affinity_lists(table(spark, data_dir, "feed_shows"))
+    lists = cut(affinity_lists(table(spark, data_dir, "feed_shows")))
     sinks.write_adjacency(lists, USER, "owners", fresh_dir(spark, "affinity-lists"))
     return lists
 

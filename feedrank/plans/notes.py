@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedrank.functions.scalars import text_flags as _text_flags
 from feedrank.operators import categories, collapse, splits, text
 from feedrank.plans.common import OBJECT, USER, table
-from feedrank.session import fresh_dir
+from feedrank.session import cut, fresh_dir
 from feedrank.sources import sinks
 
 
@@ -197,7 +197,7 @@ def object_text_tfidf(spark: SparkSession, data_dir: str, min_df: int = 16) -> D
     vocab = text.vocabulary(lists, min_df)
     idf = text.idf_table(lists, vocab, docs.count())
     counts, lengths = text.token_counts(docs, "objectId")
-    out = text.tfidf(counts, lengths, vocab, idf, "objectId")
+    out = cut(text.tfidf(counts, lengths, vocab, idf, "objectId"))
     sinks.write_sparse_vectors(out, "objectId", "token_index", "weight", fresh_dir(spark, "object-tfidf"))
     return out
 
@@ -248,7 +248,7 @@ def user_text_tfidf(spark: SparkSession, data_dir: str, min_df: int = 16) -> Dat
     counts = (shows.join(post_tokens, "objectId").groupBy(USER, "token")
               .agg(F.sum(F.col("m") * F.col("c")).alias("count")))
     lengths = shows.join(post_len, "objectId").groupBy(USER).agg(F.sum(F.col("m") * F.col("len")).alias("length"))
-    out = text.tfidf(counts, lengths, vocab, idf, USER)
+    out = cut(text.tfidf(counts, lengths, vocab, idf, USER))
     sinks.write_sparse_vectors(out, USER, "token_index", "weight", fresh_dir(spark, "user-tfidf"))
     return out
 

@@ -261,9 +261,9 @@ def user_owner_sparse_counts(spark: SparkSession, data_dir: str, min_owner_rows:
     """Sparse user-by-owner showing counts over popular owners, owners numbered densely; also
     written as text lines ``user,index|count,index|count``."""
     from feedrank.operators.vectors import user_owner_matrix
-    from feedrank.session import fresh_dir
+    from feedrank.session import cut, fresh_dir
     from feedrank.sources import sinks
-    out = user_owner_matrix(_photo(spark, data_dir), min_owner_rows, min_user_rows)
+    out = cut(user_owner_matrix(_photo(spark, data_dir), min_owner_rows, min_user_rows))
     sinks.write_sparse_vectors(out, USER, "owner_index", "rows", fresh_dir(spark, "user-owner-counts"))
     return out
 
