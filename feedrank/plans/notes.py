@@ -192,9 +192,9 @@ def _object_docs(spark, data_dir):
 
 def object_text_tfidf(spark: SparkSession, data_dir: str, min_df: int = 16) -> DataFrame:
     """TF-IDF weights of each active note post's tokens (one text per post)."""
-    docs = _object_docs(spark, data_dir)
-    lists = text.weighted_lists(docs)
-    vocab = text.vocabulary(lists, min_df)
+    docs = cut(_object_docs(spark, data_dir))
+    lists = cut(text.weighted_lists(docs))
+    vocab = cut(text.vocabulary(lists, min_df))
     idf = text.idf_table(lists, vocab, docs.count())
     counts, lengths = text.token_counts(docs, "objectId")
     out = cut(text.tfidf(counts, lengths, vocab, idf, "objectId"))
@@ -234,13 +234,13 @@ def user_text_tfidf(spark: SparkSession, data_dir: str, min_df: int = 16) -> Dat
     """
     notes = _notes(spark, data_dir)
     active_users = notes.where(active_filter(notes)).select(USER).distinct()
-    shows = (notes.join(active_users, USER, "left_semi")
-             .groupBy(USER, F.col(OBJECT).alias("objectId")).agg(F.count(F.lit(1)).alias("m")))
+    shows = cut(notes.join(active_users, USER, "left_semi")
+                .groupBy(USER, F.col(OBJECT).alias("objectId")).agg(F.count(F.lit(1)).alias("m")))
     texts = _texts(spark, data_dir).where(F.col("preprocessed").isNotNull()).select("objectId", "preprocessed")
     per_post = shows.groupBy("objectId").agg(F.sum("m").alias("w"))
-    lists = text.weighted_lists(texts.join(per_post, "objectId"), "w")
+    lists = cut(text.weighted_lists(texts.join(per_post, "objectId"), "w"))
     n_docs = lists.agg(F.sum("w")).first()[0] or 0
-    vocab = text.vocabulary(lists, min_df)
+    vocab = cut(text.vocabulary(lists, min_df))
     idf = text.idf_table(lists, vocab, n_docs)
     post_tokens = (texts.select("objectId", F.explode("preprocessed").alias("token"))
                    .groupBy("objectId", "token").agg(F.count(F.lit(1)).alias("c")))
