@@ -161,10 +161,11 @@ def _collab_lookahead(rows: DataFrame) -> DataFrame:
     return out.drop(*[f"_z_{c}" for c in zero], "_sex", TS)
 
 
-def collab_feature_table(spark: SparkSession, data_dir: str, mode: str = "ForTest") -> DataFrame:
-    """Collab feature table of ``mode``'s current slice."""
+def collab_feature_table(spark: SparkSession, data_dir: str, mode: str = "ForTest",
+                         lookahead: bool = True) -> DataFrame:
+    """Collab feature table of ``mode``'s current slice (``lookahead=False`` for serving)."""
     return collab_features(table(spark, data_dir, "feed_shows"), table(spark, data_dir, "post_topics"),
-                           image_classes_by_hash(table(spark, data_dir, "image_classes")), mode)
+                           image_classes_by_hash(table(spark, data_dir, "image_classes")), mode, lookahead)
 
 
 def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mode: str = "ForTest") -> DataFrame:

@@ -239,3 +239,42 @@ def test_profile_compat_copies_first_winner(spark):
     pairs = spark.createDataFrame([(7, "h1"), (7, "h2"), (7, "h3")], "u long, hash string")
     r = categories.image_class_profile(pairs, classes, "u", "userLiked", "n", compat=True).first()
     assert (r.userLikedCat, r.userLikedCat2) == (1, 1) and math.isclose(r.userLikedCatPercent2, 2 / 3)
+
+
+def test_image_classes_best_score_then_smaller_class(spark):
+    from feedrank.sources.labels import image_classes_by_hash
+    rows = [("a/x_1.jpg", 3, 0.5), ("x_2.jpg", 1, 0.5), ("y_0.jpg", None, None), ("y_1.jpg", 4, None), ("z.jpg", 2, 0.1)]
+    df = spark.createDataFrame(rows, "path string, clazz int, score double")
+    got = {r.hash: (r.clazz, r.score) for r in image_classes_by_hash(df).collect()}
+    assert got == {"x": (1, 0.5), "y": (-1, 0.0), "z.jpg": (2, 0.1)}
+    kept = {r.hash for r in image_classes_by_hash(df, strip_dir=False).collect()}
+    assert kept == {"a/x", "x", "y", "z.jpg"}
+
+
+def test_object_image_class_ties_unclassified_and_missing(spark):
+    classes = spark.createDataFrame([("h1", 5, 0.5), ("h2", 2, 0.5)], "hash string, clazz int, score double")
+    log = photo(spark, [{"instanceId_objectId": 1, "ImageId": ["h1"]}, {"instanceId_objectId": 1, "ImageId": ["h2", "h9"]},
+                        {"instanceId_objectId": 2, "ImageId": ["h9"]}, {"instanceId_objectId": 3, "ImageId": []}])
+    got = {r.instanceId_objectId: (r.myCat, r.myCatScore) for r in categories.object_image_class(log, classes).collect()}
+    assert got == {1: (2, 0.5), 2: (-1, 0.0), 3: (None, None)}
+
+
+def test_known_like_states(spark):
+    hist = photo(spark, [{"instanceId_objectId": 1, "feedback": ["Liked"]}, {"instanceId_objectId": 2, "feedback": []}])
+    cur = photo(spark, [{"instanceId_objectId": o} for o in (1, 2, 3)])
+    got = {r.instanceId_objectId: r.knownLike for r in categories.known_like(cur, collapse.dedup_log(hist)).collect()}
+    assert got == {1: 1, 2: 0, 3: -1}
+
+
+def test_collapse_texts_same_time_takes_maximum(spark):
+    df = feed(spark, [{"audit_timestamp": 1, "feedback": ["Clicked"]}, {"audit_timestamp": 1, "feedback": []},
+                      {"audit_timestamp": 2, "feedback": ["Disliked"]}])
+    r = collapse.collapse_texts(df).first()
+    assert (r.isClicked, r.isDisLiked, r.userObjectTimes) == (1, 0, 3)
+
+
+def test_image_counts_every_element_and_liked_train_rows(spark):
+    df = photo(spark, [{"ImageId": ["a", "a", "b"], "feedback": ["Liked"]},
+                       {"ImageId": ["b"], "feedback": ["Liked"], "split": "test"}, {"ImageId": None}])
+    got = {r.hash: (r.imagePopulation, r.imageLikedPopulation) for r in categories.image_counts(df).collect()}
+    assert got == {"a": (2, 2), "b": (2, 1)}
