@@ -31,9 +31,14 @@ def processed_days(spark: SparkSession, state_dir: str) -> tuple[int, list]:
     return v, sorted(r["day"] for r in days)
 
 
-def merge_day(spark: SparkSession, log: DataFrame, day, state_dir: str) -> bool:
-    """Merge the rows of ``day`` into the owner table; False if the day was already merged."""
-    step, days = processed_days(spark, state_dir)
+def merge_day(spark: SparkSession, log: DataFrame, day, state_dir: str,
+              ledger: tuple[int, list] | None = None) -> bool:
+    """Merge the rows of ``day`` into the owner table; False if the day was already merged.
+
+    ``ledger`` is the (step, days) state when the caller already knows it (a loop over days);
+    by default it is read from ``state_dir``.
+    """
+    step, days = ledger if ledger is not None else processed_days(spark, state_dir)
     if day in days:
         return False
     rows = log.where(F.col("day") == F.lit(day))
@@ -84,6 +89,8 @@ def incremental_owner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     log = table(spark, data_dir, "feed_shows")
     state = fresh_dir(spark, "owner-stats")
     days = sorted(r["day"] for r in log.select("day").distinct().collect() if r["day"] is not None)
+    ledger = processed_days(spark, state)
     for day in days:
-        merge_day(spark, log, day, state)
+        if merge_day(spark, log, day, state, ledger):
+            ledger = (ledger[0] + 1, ledger[1] + [day])
     return owner_table(spark, state)
