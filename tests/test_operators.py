@@ -278,3 +278,14 @@ def test_image_counts_every_element_and_liked_train_rows(spark):
                        {"ImageId": ["b"], "feedback": ["Liked"], "split": "test"}, {"ImageId": None}])
     got = {r.hash: (r.imagePopulation, r.imageLikedPopulation) for r in categories.image_counts(df).collect()}
     assert got == {"a": (2, 2), "b": (2, 1)}
+
+
+def test_project_impressions_short_names_and_submit_flags(spark):
+    from feedrank.operators.project import project_impressions, union_sources
+    df = feed(spark, [{"feedback": ["Liked", "Unliked"]}, {"feedback": None}])
+    out = project_impressions(df, "collab")
+    assert {"userId", "objectId", "ownerId", "device", "showAt", "createdAt", "images", "objectType", "sex"} <= set(out.columns)
+    assert sorted((r.isLiked, r.isUnLiked) for r in out.collect()) == [(0, 0), (1, 1)]
+    assert {r.isLiked for r in project_impressions(df, "collab", submit=True).collect()} == {0}
+    both = union_sources(df.select("instanceId_userId"), df.select("instanceId_userId", "split"))
+    assert both.count() == 4 and both.where("split IS NULL").count() == 2
