@@ -289,3 +289,14 @@ def test_project_impressions_short_names_and_submit_flags(spark):
     assert {r.isLiked for r in project_impressions(df, "collab", submit=True).collect()} == {0}
     both = union_sources(df.select("instanceId_userId"), df.select("instanceId_userId", "split"))
     assert both.count() == 4 and both.where("split IS NULL").count() == 2
+
+
+def test_ranked_lists_order_with_a_hot_group(spark):
+    from feedrank.operators.ranking import ranked_lists
+    df = spark.range(0, 4000).select(F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 5).alias("instanceId_userId"),
+                                     F.col("id").alias("instanceId_objectId"), (F.col("id") % 17).cast("double").alias("score"))
+    got = {r.instanceId_userId: r.objects for r in ranked_lists(df).collect()}
+    rows = df.collect()
+    for u in {r.instanceId_userId for r in rows}:
+        mine = sorted((r for r in rows if r.instanceId_userId == u), key=lambda r: (-r.score, r.instanceId_objectId))
+        assert got[u] == [r.instanceId_objectId for r in mine]
