@@ -8,26 +8,25 @@ the tokens before reading them as UTF-8, so characters split over several tokens
 from __future__ import annotations
 
 import base64
-import json
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from feedrank.llm.common import read, text_of
 
-#: Split pattern of the vocabulary: contractions, words, numbers, signs, white space.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: A worker forgets its remembered pieces when it holds this many (about 100 MB).
-REMEMBERED = 500_000
+#: Split pattern of the vocabulary: words, numbers, contractions, signs, white space.
+PATTERN = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]+"
+                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: A worker forgets its remembered pieces when it holds this many (about 50 MB).
+REMEMBERED = 400_000
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -50,8 +49,8 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
-def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
-    """A tokenizer that encodes one piece by the ranks of ``tokens``.
+def build_model(tokens: list[bytes]) -> BPE:
+    """A byte-pair model that merges by the ranks of ``tokens``.
 
     Every split of a token into two known tokens is a merge, in the order of the token's rank.
     """
@@ -60,35 +59,32 @@ def build_tokenizer(tokens: list[bytes]) -> Tokenizer:
     ids = {name: i for i, name in enumerate(names)}
     merges = [(name[:cut], name[cut:]) for name in names for cut in range(1, len(name))
               if name[:cut] in ids and name[cut:] in ids]
-    level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
-    return Tokenizer.from_str(json.dumps({
-        "version": "1.0", "added_tokens": [], "normalizer": None, "pre_tokenizer": level,
-        "post_processor": None, "decoder": level,
-        "model": {"type": "BPE", "vocab": ids, "merges": merges}}))
+    return BPE(ids, merges)
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, remembering pieces within one worker process."""
 
     def __init__(self, tokens: list[bytes]):
-        self.tokenizer = build_tokenizer(tokens)
-        self.split = regex.compile(PATTERN).findall
+        self.tokenize = build_model(tokens).tokenize
+        self.split = PATTERN.findall
+        self.shown = dict(enumerate(byte_characters()))
         self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids as 32-bit integers."""
         pieces = self.split(text)
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        new = list(set(pieces).difference(self.seen))
-        if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.seen.update((p, e.ids) for p, e in zip(new, encoded, strict=True))
-        return list(chain.from_iterable(map(self.seen.__getitem__, pieces)))
+        for piece in set(pieces).difference(self.seen):
+            characters = piece.encode().decode("latin-1").translate(self.shown)
+            self.seen[piece] = array("i", [t.id for t in self.tokenize(characters)]).tobytes()
+        return np.frombuffer(b"".join(map(self.seen.__getitem__, pieces)), dtype=np.int32)
 
-    def offsets(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-last character of each token; a part of a character spans it all."""
-        if not ids:
+        if not len(ids):
             return np.zeros(0, np.int32), np.zeros(0, np.int32)
         data = np.frombuffer(text.encode(), dtype=np.uint8)
         character = np.cumsum((data & 0xC0) != 0x80) - 1
@@ -101,10 +97,9 @@ def _encoder(tokens: tuple[bytes, ...]) -> PieceEncoder:
     return PieceEncoder(list(tokens))
 
 
-def _lists(rows: list, kind: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, rows)])
-    flat = np.concatenate([np.asarray(r, dtype=kind.to_pandas_dtype()) for r in rows]) if rows else []
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, kind))
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
 
 def encoder(spark: SparkSession, rank_file: str, offsets: bool = False) -> Callable[..., Column]:
@@ -118,14 +113,12 @@ def encoder(spark: SparkSession, rank_file: str, offsets: bool = False) -> Calla
 
     def encode(texts: pa.Array) -> pa.Array:
         coder = _encoder(tokens.value)
-        texts = [t or "" for t in texts.to_pylist()]
-        ids = [coder.encode(t) for t in texts]
+        ids = [coder.encode(t.as_py() or "") for t in texts]
         if not offsets:
-            return _lists(ids, pa.int32())
-        spans = [coder.offsets(t, i) for t, i in zip(texts, ids, strict=True)]
-        return pa.StructArray.from_arrays(
-            [_lists(ids, pa.int32()), _lists([s for s, _ in spans], pa.int32()), _lists([e for _, e in spans], pa.int32())],
-            ["ids", "starts", "ends"])
+            return _lists(ids)
+        spans = [coder.offsets(t.as_py() or "", i) for t, i in zip(texts, ids, strict=True)]
+        return pa.StructArray.from_arrays([_lists(ids), _lists([s for s, _ in spans]), _lists([e for _, e in spans])],
+                                          ["ids", "starts", "ends"])
 
     encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(encode, "struct<ids:array<int>,starts:array<int>,ends:array<int>>" if offsets else "array<int>")
@@ -140,7 +133,8 @@ def decoder(spark: SparkSession, rank_file: str) -> Callable[..., Column]:
 
     def decode(ids: pa.Array) -> pa.Array:
         token = tokens.value.__getitem__
-        return pa.array([b"".join(map(token, row or ())).decode("utf-8", "replace") for row in ids.to_pylist()], pa.string())
+        rows = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else () for row in ids)
+        return pa.array([b"".join(map(token, row)).decode("utf-8", "replace") for row in rows], pa.string())
 
     decode.__annotations__ = {"ids": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "string")
