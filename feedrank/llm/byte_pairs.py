@@ -25,6 +25,8 @@ from feedrank.llm.common import read, text_of
 #: Split pattern of the vocabulary: words, numbers, contractions, signs, white space.
 PATTERN = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]+"
                         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: White space before a space. Without it, every space starts a new piece.
+DOUBLE_SPACES = [c + " " for c in map(chr, range(0x3001)) if regex.match(r"\p{White_Space}", c)]
 #: A worker forgets its remembered pieces when it holds this many (about 50 MB).
 REMEMBERED = 400_000
 
@@ -63,24 +65,32 @@ def build_model(tokens: list[bytes]) -> BPE:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, remembering pieces within one worker process."""
+    """Encodes texts piece by piece, remembering runs of pieces within one worker process.
+
+    Most texts are simply cut before each space, so that only new words meet the split pattern.
+    """
 
     def __init__(self, tokens: list[bytes]):
         self.tokenize = build_model(tokens).tokenize
-        self.split = PATTERN.findall
         self.shown = dict(enumerate(byte_characters()))
         self.lengths = np.array([len(t) for t in tokens], dtype=np.int64)
         self.seen: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids as 32-bit integers."""
-        pieces = self.split(text)
+        if "\0" in text or any(pair in text for pair in DOUBLE_SPACES):
+            runs = PATTERN.findall(text)
+        else:
+            runs = text.replace(" ", "\0 ").split("\0")
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        for piece in set(pieces).difference(self.seen):
-            characters = piece.encode().decode("latin-1").translate(self.shown)
-            self.seen[piece] = array("i", [t.id for t in self.tokenize(characters)]).tobytes()
-        return np.frombuffer(b"".join(map(self.seen.__getitem__, pieces)), dtype=np.int32)
+        for run in set(runs).difference(self.seen):
+            self.seen[run] = b"".join(map(self.encode_piece, PATTERN.findall(run)))
+        return np.frombuffer(b"".join(map(self.seen.__getitem__, runs)), dtype=np.int32)
+
+    def encode_piece(self, piece: str) -> bytes:
+        characters = piece.encode().decode("latin-1").translate(self.shown)
+        return array("i", [t.id for t in self.tokenize(characters)]).tobytes()
 
     def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-last character of each token; a part of a character spans it all."""
