@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -26,9 +27,9 @@ from feedrank.llm.common import read, text_of
 PATTERN = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]+"
                         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: White space before a space. Without it, every space starts a new piece.
-DOUBLE_SPACES = [c + " " for c in map(chr, range(0x3001)) if regex.match(r"\p{White_Space}", c)]
-#: A worker forgets its remembered pieces when it holds this many (about 50 MB).
-REMEMBERED = 400_000
+DOUBLE_SPACE = re.compile(r"\s ")
+#: A worker forgets its remembered pieces when it holds this many (about 100 MB).
+REMEMBERED = 600_000
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -78,19 +79,20 @@ class PieceEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids as 32-bit integers."""
-        if "\0" in text or any(pair in text for pair in DOUBLE_SPACES):
+        if "\0" in text or DOUBLE_SPACE.search(text):
             runs = PATTERN.findall(text)
         else:
             runs = text.replace(" ", "\0 ").split("\0")
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         for run in set(runs).difference(self.seen):
-            self.seen[run] = b"".join(map(self.encode_piece, PATTERN.findall(run)))
+            self.seen[run] = b"".join([self.seen.get(piece) or self.encode_piece(piece) for piece in PATTERN.findall(run)])
         return np.frombuffer(b"".join(map(self.seen.__getitem__, runs)), dtype=np.int32)
 
     def encode_piece(self, piece: str) -> bytes:
         characters = piece.encode().decode("latin-1").translate(self.shown)
-        return array("i", [t.id for t in self.tokenize(characters)]).tobytes()
+        ids = self.seen[piece] = array("i", [t.id for t in self.tokenize(characters)]).tobytes()
+        return ids
 
     def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-last character of each token; a part of a character spans it all."""

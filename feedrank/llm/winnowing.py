@@ -58,12 +58,13 @@ def likeness(a: Column, b: Column) -> Column:
     return let(F.size(F.array_intersect(a, b)), lambda both: both / (F.size(a) + F.size(b) - both))
 
 
-#: Order within a range that :func:`deal_ranges` made: the row that follows is the next smaller key.
-DESCENDING = Window.partitionBy("_range").orderBy("_guest", F.desc("_at"))
+def next_smaller(value: Column) -> Column:
+    """``value`` of the row with the next smaller key, over rows from :func:`deal_ranges`."""
+    return F.lead(value).over(Window.partitionBy("_range").orderBy("_guest", F.desc("_at")))
 
 
 def deal_ranges(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows into ranges of ``key``, so that a window over DESCENDING sees each row's next one.
+    """Deal rows into ranges of ``key``, so that :func:`next_smaller` sees each row's next one.
 
     There is about one range per shuffle partition. A copy of each range's first row joins the range
     before it, marked ``_guest``; the last range gets the very first row. Rows thus move once, and
@@ -93,7 +94,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents").select("doc_id", text_of("text").alias("text"))
     printed = deal_ranges(docs, "doc_id").withColumn("prints", fingerprint(F.col("text")))
-    following = F.lead(F.struct("text", hashes_of(F.col("prints")).alias("hashes"))).over(DESCENDING)
+    following = next_smaller(F.struct("text", hashes_of(F.col("prints")).alias("hashes")))
     pairs = printed.withColumn("next", following).where(~F.col("_guest"))
     n_chars = F.length("text")
     third = F.floor(n_chars / 3).cast("int")
