@@ -168,6 +168,14 @@ def collab_feature_table(spark: SparkSession, data_dir: str, mode: str = "ForTes
                            image_classes_by_hash(table(spark, data_dir, "image_classes")), mode, lookahead)
 
 
+LIKED_DAYPARTS = [f"userLiked{p}Objects" for p in stats.DAY_PARTS]
+
+
+def _dayparts(all_rows: DataFrame, history: DataFrame) -> list[DataFrame]:
+    """Rows per day part over all rows, and liked rows per day part over history alone."""
+    return [stats.daypart_counts(all_rows, 3).drop(*LIKED_DAYPARTS), stats.daypart_counts(history, 3).select(USER, *LIKED_DAYPARTS)]
+
+
 def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mode: str = "ForTest") -> DataFrame:
     """The photo track's feature table (about 75 columns). History and all are deduplicated
     to the latest showing per (user, post, device, owner) before counting."""
@@ -184,17 +192,22 @@ def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mo
         "membership_joinDate", "auditweights_ageMs", "metadata_options", "joinAgo", "showDelay2", "IS_EXTERNAL_SHARE")
     rows = rows.withColumn("ageDays", F.expr("(audit_timestamp - metadata_createdAt) div 86400000"))
     collab_train = collab_log.where(F.col("split") == "train")
-    img_counts = categories.image_counts(allr).withColumnRenamed("hash", "firstImage")
+    # Likes come from history alone: the current slice's reactions are what a model predicts.
+    img_counts = [categories.image_counts(allr).drop("imageLikedPopulation").withColumnRenamed("hash", "firstImage"),
+                  categories.image_counts(hist).drop("imagePopulation").withColumnRenamed("hash", "firstImage")]
     def liked_hist(keys, name):
         return stats.liked_counts(hist, keys, name)
 
     out = _attach_all(rows, [
         ([_rows_per(allr, USER, "userPopulation"), _distinct_per(allr, USER, OWNER, "userOwnersCount"),
-          stats.user_feedback_counts(hist, {"userLikedPopulation": "Liked", "userDisLikedPopulation": "Disliked"}),
-          stats.daypart_counts(allr, 3),
+          stats.user_feedback_counts(hist, {"userLikedPopulation": "Liked", "userDisLikedPopulation": "Disliked",
+                                            "userClickedPopulation": "Clicked", "userUnLikedPopulation": "Unliked",
+                                            "userResharedPopulation": "ReShared"}),
+          *_dayparts(allr, hist),
           _profile(allr, classes, USER, "user", "userUniqueCatsCount"),
           _profile(hist.where(has_reaction("Liked")), classes, USER, "userLiked", "userUniqueCatsLikedCount")], [USER],
-         {**_zeros("userTrainPopulation", "userLikedPopulation", "userDisLikedPopulation"),
+         {**_zeros("userTrainPopulation", "userLikedPopulation", "userDisLikedPopulation", "userClickedPopulation",
+                   "userUnLikedPopulation", "userResharedPopulation", *LIKED_DAYPARTS),
           **_profile_defaults("user", "userUniqueCatsCount"),
           **_profile_defaults("userLiked", "userUniqueCatsLikedCount")}),
         ([_rows_per(allr, OWNER, "ownerPopulation"), _distinct_per(allr, OWNER, USER, "ownerUsersCount"),
@@ -213,7 +226,7 @@ def image_features(log: DataFrame, collab_log: DataFrame, classes: DataFrame, mo
           liked_hist([USER, DEVICE], "userDeviceLikedPopulation")], [USER, DEVICE],
          {"userDevicePopulation": 0, "userDeviceLikedPopulation": 0}),
         ([stats.object_age_counts(allr)], [OBJECT, "ageDays"], {"objectDayPopulation": 0}),
-        ([img_counts], ["firstImage"], {"imagePopulation": 0, "imageLikedPopulation": 0}),
+        (img_counts, ["firstImage"], {"imagePopulation": 0, "imageLikedPopulation": 0}),
         ([categories.known_like(cur, hist)], [USER, OBJECT], {"knownLike": -1}),
         ([sequences.feed_sessions(allr)], [USER, OBJECT], {"userObjectFeedSize": 0, "userObjectFeedIndex": 0}),
     ])
@@ -253,10 +266,11 @@ def text_features(log: DataFrame, collab_log: DataFrame, texts: DataFrame, topic
     out = _attach_all(rows, [
         ([_rows_per(allr, USER, "userPopulation"), allr.groupBy(USER).agg(F.count_distinct(OWNER).alias("userOwnersCount")),
           stats.user_feedback_counts(hist, {"userLikedPopulation": "Liked", "userDisLikedPopulation": "Disliked",
-                                            "userClickedPopulation": "Clicked", "userResharedPopulation": "ReShared"}),
-          stats.daypart_counts(allr, 3), categories.topic_diversity(allr_t, USER, "userCatCount")], [USER],
+                                            "userClickedPopulation": "Clicked", "userUnLikedPopulation": "Unliked",
+                                            "userResharedPopulation": "ReShared"}),
+          *_dayparts(allr, hist), categories.topic_diversity(allr_t, USER, "userCatCount")], [USER],
          {**_zeros("userTrainPopulation", "userLikedPopulation", "userDisLikedPopulation", "userClickedPopulation",
-                   "userResharedPopulation"), "userCatCount": -1}),
+                   "userUnLikedPopulation", "userResharedPopulation", *LIKED_DAYPARTS), "userCatCount": -1}),
         ([_rows_per(allr, OWNER, "ownerPopulation"), allr.groupBy(OWNER).agg(F.count_distinct(USER).alias("ownerUsersCount")),
           liked_hist([OWNER], "ownerLikedPopulation"), categories.topic_diversity(allr_t, OWNER, "ownerCatCount"),
           stats.owner_audience(collab_train)], [OWNER],

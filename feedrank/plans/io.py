@@ -88,7 +88,7 @@ def image_class_export(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = image_classes_by_hash(table(spark, data_dir, "image_classes"), strip_dir=False)
     path = fresh_dir(spark, "image-classes")
     sinks.write_single_csv(merged, path)
-    return spark.read.schema("hash string, clazz int, score double").option("header", "true").csv(path)
+    return spark.read.schema("hash string, clazz int, score double").option("header", "true").options(**sinks.EXACT_TEXT).csv(path)
 
 
 def embedding_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from feedrank.sources import sinks
 log = logging.getLogger(__name__)
 
 CUTOFF_MS = 1521500000000
+ROWS_PER_FILE = 500_000
 
 
 def _rows(spark, data_dir):
@@ -41,10 +42,10 @@ def _prepare(fit: DataFrame, others: list[DataFrame], prior: float | None = None
 
 
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write to the shared folder and read back, spread over every core: boosting makes many
-    passes over this table and its parallelism is the table's file split count."""
+    """Write to the shared folder and read back. Boosting makes many passes over this table with
+    one task per file, so there is a file per core, and more once files would exceed ROWS_PER_FILE."""
     path = fresh_dir(spark, name)
-    sinks.write_table(df.repartition(spark.sparkContext.defaultParallelism), path)
+    sinks.write_table(df.repartition(max(spark.sparkContext.defaultParallelism, df.count() // ROWS_PER_FILE)), path)
     return spark.read.parquet(path)
 
 
@@ -96,7 +97,7 @@ def feature_importance(spark: SparkSession, data_dir: str, max_iter: int = 40) -
     """Importance of each input feature of the like model fitted before the cutoff."""
     rows = _labelled(_rows(spark, data_dir))
     model, features, _, _ = fit_like_model(spark, rows.where(F.col(TS) < CUTOFF_MS), [], max_iter)
-    pairs = models.feature_importances(model.stages[-1], features)
+    pairs = [(name.removesuffix("_te"), value) for name, value in models.feature_importances(model.stages[-1], features)]
     return spark.createDataFrame(pairs, "feature string, importance double")
 
 

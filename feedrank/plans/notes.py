@@ -51,7 +51,7 @@ def active_filter(log: DataFrame, recent_days: int = 14):
 def restrict_to_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts of posts shown in the test days or in training days before the last two weeks."""
     notes = _notes(spark, data_dir)
-    active = notes.where(active_filter(notes)).select(F.col(OBJECT).alias("objectId"))
+    active = notes.where(active_filter(notes)).select(F.col(OBJECT).alias("objectId")).distinct()
     return _texts(spark, data_dir).join(active, "objectId", "left_semi")
 
 
@@ -185,7 +185,7 @@ UNION ALL SELECT -1, df, ln(n / df) FROM o, n WHERE df > 0
 
 def _object_docs(spark, data_dir):
     notes = _notes(spark, data_dir)
-    active = notes.where(active_filter(notes)).select(F.col(OBJECT).alias("objectId"))
+    active = notes.where(active_filter(notes)).select(F.col(OBJECT).alias("objectId")).distinct()
     texts = _texts(spark, data_dir).where(F.col("preprocessed").isNotNull()).join(active, "objectId", "left_semi")
     return texts.groupBy("objectId").agg(F.min("preprocessed").alias("preprocessed"))
 

@@ -95,10 +95,15 @@ def read_embeddings(spark: SparkSession, path: str, key: str = "vec_id", vector:
         vec.alias(vector))
 
 
+#: CSV options that keep white space around values and tell the empty text from null.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
+              "escape": '"'}
+
+
 def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """One CSV file. Only the final write runs in a single task; the work upstream of the
     final exchange stays parallel."""
-    df.repartition(1).write.mode("errorifexists").option("header", str(header).lower()).csv(path)
+    df.repartition(1).write.mode("errorifexists").option("header", str(header).lower()).options(**EXACT_TEXT).csv(path)
 
 
 def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:
