@@ -541,6 +541,23 @@ def user_signal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def user_clusters(spark: SparkSession, data_dir: str, k: int = 200, restarts: int = 5) -> DataFrame:
+    """Segment users by their signal vectors: k-means over values scaled to mean 0 and deviation 1.
+
+    A value that is equal for all users counts as 0.
+    """
+    from feedrank.operators.documents import kmeans_topics
+    from feedrank.operators.vectors import user_signal_vector
+    from feedrank.session import cut
+    users = cut(user_signal_vector(table(spark, data_dir, "feed_shows")))
+    size = users.agg(F.max(F.size("vector"))).first()[0] or 0
+    spread = users.agg(F.lit(0), *[F.struct(F.avg(v), F.stddev_pop(v), F.min(v) == F.max(v))
+                                   for v in (F.col("vector")[i] for i in range(size))]).first()[1:]
+    scaled = F.array(*[F.lit(0.0) if same else (F.col("vector")[i] - mean) / deviation
+                       for i, (mean, deviation, same) in enumerate(spread)])
+    return kmeans_topics(users.select(USER, scaled.alias("scaled")), k, restarts, USER, "scaled")
+
+
 def _vec_sql(key: str, parts: list[str]) -> str:
     return f"SELECT {key}, [{', '.join(parts)}]::DOUBLE[] AS vector FROM feed_shows GROUP BY 1"
 

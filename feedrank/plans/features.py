@@ -5,8 +5,8 @@ days before current, so current feedback never leaks into them) and the all slic
 counts that may include current). Statistics that share a key are built as one table and
 attached with one join per key, so the wide current table is shuffled once per key.
 
-The collab table also carries look-ahead columns (next counters, next distinct values and
-counter ranges) that read later rows of the current slice; ``lookahead=False`` drops them
+The collab table also carries look-ahead columns (next counters, next distinct values, counter
+ranges and session sizes) that read later rows of the current slice; ``lookahead=False`` drops them
 for live serving.
 """
 
@@ -127,7 +127,8 @@ def collab_features(log: DataFrame, topics: DataFrame, classes: DataFrame, mode:
          {"userCatPopulation": 0, "userCatLikedPopulation": 0}),
         ([stats.pair_counts(allr_t, (OWNER, "textCat"), "ownerCatPopulation")], [OWNER, "textCat"],
          {"ownerCatPopulation": 0}),
-        ([sequences.feed_sessions(allr).drop("userObjectFeedIndex")], [USER, OBJECT], {"userObjectFeedSize": 0}),
+        *([([sequences.feed_sessions(allr).drop("userObjectFeedIndex")], [USER, OBJECT], {"userObjectFeedSize": 0})]
+          if lookahead else []),
     ])
     if lookahead:
         out = out.join(cut(_collab_lookahead(rows)), collapse.IMPRESSION_KEY, "left")
@@ -168,6 +169,11 @@ def collab_feature_table(spark: SparkSession, data_dir: str, mode: str = "ForTes
                            image_classes_by_hash(table(spark, data_dir, "image_classes")), mode, lookahead)
 
 
+def collab_lookahead_free_table(spark: SparkSession, data_dir: str, mode: str = "ForTest") -> DataFrame:
+    """Collab feature table for serving: no column tells what happened after the showing."""
+    return collab_feature_table(spark, data_dir, mode, lookahead=False)
+
+
 LIKED_DAYPARTS = [f"userLiked{p}Objects" for p in stats.DAY_PARTS]
 
 

@@ -95,9 +95,15 @@ def object_image_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.object_image_class(_photo(spark, data_dir), _classes(spark, data_dir))
 
 
-OBJECT_IMAGE_CLASS_SQL = f"""
+def object_image_class_collab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collab post: the best-scoring predicted class among its first images."""
+    return categories.object_image_class(table(spark, data_dir, "feed_shows"), _classes(spark, data_dir))
+
+
+def _object_image_class_sql(log: str) -> str:
+    return f"""
 WITH {_CLASSES_SQL},
-p AS (SELECT DISTINCT instanceId_objectId, ImageId[1] AS hash FROM photo_shows),
+p AS (SELECT DISTINCT instanceId_objectId, ImageId[1] AS hash FROM {log}),
 j AS (SELECT p.instanceId_objectId, p.hash, coalesce(cls.clazz, -1) AS clazz, coalesce(cls.score, 0.0) AS score
       FROM p LEFT JOIN cls USING (hash))
 SELECT instanceId_objectId,
@@ -107,6 +113,10 @@ FROM j GROUP BY 1
 """
 
 
+OBJECT_IMAGE_CLASS_SQL = _object_image_class_sql("photo_shows")
+OBJECT_IMAGE_CLASS_COLLAB_SQL = _object_image_class_sql("feed_shows")
+
+
 def user_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (user, device): deduplicated showings and liked labelled ones."""
     d = _dedup(spark, data_dir)
@@ -275,3 +285,30 @@ u AS (SELECT instanceId_userId FROM photo_shows GROUP BY 1 HAVING count(*) >= 4)
 SELECT p.instanceId_userId, o.owner_index, count(*) AS rows
 FROM photo_shows p JOIN o USING (metadata_ownerId) JOIN u USING (instanceId_userId) GROUP BY 1, 2
 """
+
+
+def user_owner_sparse_lines(spark: SparkSession, data_dir: str, min_owner_rows: int = 101,
+                            min_user_rows: int = 4) -> DataFrame:
+    """The counts of :func:`user_owner_sparse_counts` as text lines ``user,index|count,index|count``.
+
+    The lines are written as text files and read back. A user who saw no popular owner keeps a
+    line of id and comma alone.
+    """
+    from feedrank.operators.vectors import user_owner_matrix
+    from feedrank.session import fresh_dir
+    from feedrank.sources import sinks
+    log = _photo(spark, data_dir)
+    users = log.groupBy(USER).count().where(F.col("count") >= min_user_rows).select(USER)
+    counts = users.join(user_owner_matrix(log, min_owner_rows, min_user_rows), USER, "left")
+    path = fresh_dir(spark, "user-owner-lines")
+    sinks.write_sparse_vectors(counts, USER, "owner_index", "rows", path)
+    return spark.read.text(path).select(F.substring_index("value", ",", 1).cast("long").alias(USER), F.col("value").alias("line"))
+
+
+USER_OWNER_SPARSE_LINES_SQL = f"""
+WITH c AS ({USER_OWNER_SPARSE_COUNTS_SQL}),
+u AS (SELECT instanceId_userId FROM photo_shows GROUP BY 1 HAVING count(*) >= 4)
+SELECT u.instanceId_userId, u.instanceId_userId || ',' ||
+  coalesce(string_agg(c.owner_index || '|' || c.rows, ',' ORDER BY c.owner_index), '') AS line
+FROM u LEFT JOIN c USING (instanceId_userId) GROUP BY 1
+"""
