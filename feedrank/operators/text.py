@@ -1,8 +1,8 @@
 """Text corpus statistics: document frequency, vocabulary, IDF and TF-IDF weights.
 
-Documents are token lists. Identical lists are grouped once with a multiplicity weight, so
-document frequencies are sums of weights and a corpus with many repeated texts (or a
-per-impression corpus, where a post's text repeats once per showing) is never expanded.
+Documents are token lists with a weight: how many documents share the list (one per showing, say).
+Each document's distinct tokens are counted where it lies, so partial counts are shuffled and token
+lists never are.
 """
 
 from __future__ import annotations
@@ -22,22 +22,15 @@ def _list_id(col: str = TOKENS):
 
 
 def weighted_lists(docs: DataFrame, weight: str | None = None) -> DataFrame:
-    """Distinct token lists with the summed weight (1 per document by default)."""
+    """(tokens, w, lid) per document with a token list: its distinct tokens, weight (1 by default) and list id."""
     w = F.col(weight) if weight else F.lit(1)
-    return (docs.where(F.col(TOKENS).isNotNull())
-            .groupBy(TOKENS).agg(F.sum(w.cast("long")).alias("w"))
-            .where(F.col("w") > 0)
-            .withColumn("lid", _list_id()))
-
-
-def list_tokens(lists: DataFrame) -> DataFrame:
-    """(lid, w, token) for every distinct token of every distinct list."""
-    return lists.select("lid", "w", F.explode(F.array_distinct(F.col(TOKENS))).alias("token"))
+    return (docs.where(F.col(TOKENS).isNotNull() & (w > 0))
+            .select(F.array_distinct(F.col(TOKENS)).alias("tokens"), w.cast("long").alias("w"), _list_id().alias("lid")))
 
 
 def document_frequency(lists: DataFrame) -> DataFrame:
-    """(token, df): summed weight of the lists holding the token."""
-    return list_tokens(lists).groupBy("token").agg(F.sum("w").alias("df"))
+    """(token, df): summed weight of the documents holding the token."""
+    return lists.select("w", F.explode("tokens").alias("token")).groupBy("token").agg(F.sum("w").alias("df"))
 
 
 def frequency_spectrum(lists: DataFrame) -> DataFrame:
@@ -51,32 +44,39 @@ def vocabulary(lists: DataFrame, min_df: int = 16) -> DataFrame:
     return df.join(dense_index(df, "token", "token_index"), "token").select("token", "df", "token_index")
 
 
+def rare_frequency(lists: DataFrame, vocab: DataFrame) -> DataFrame:
+    """One row ``df``: the weight of documents holding any token outside ``vocab`` (null if there is none).
+
+    Equal lists hold the same tokens, so documents are matched by list id.
+    """
+    rare = (lists.select("lid", F.explode("tokens").alias("token"))
+            .join(vocab.select("token"), "token", "left_anti").select("lid").distinct())
+    weights = lists.groupBy("lid").agg(F.sum("w").alias("w"))
+    return weights.join(rare, "lid", "left_semi").agg(F.sum("w").alias("df"))
+
+
 def idf_table(lists: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     """(token_index, df, idf = ln(N / df)) per vocabulary token, plus index -1 whose df is
-    the weight of lists holding any out-of-vocabulary token (absent if there is none)."""
-    known = vocab.select("token_index", "df")
-    oov_lists = (list_tokens(lists).join(vocab.select("token"), "token", "left_anti")
-                 .select("lid", "w").distinct())
-    oov = oov_lists.agg(F.sum("w").alias("df")).where(F.col("df").isNotNull()).select(
-        F.lit(OOV_INDEX).alias("token_index"), "df")
-    return known.unionByName(oov).withColumn("idf", F.log(F.lit(float(n_docs)) / F.col("df")))
+    the weight of documents holding any out-of-vocabulary token (absent if there is none)."""
+    rare = rare_frequency(lists, vocab).where(F.col("df").isNotNull()).select(F.lit(OOV_INDEX).alias("token_index"), "df")
+    return vocab.select("token_index", "df").unionByName(rare).withColumn("idf", F.log(F.lit(float(n_docs)) / F.col("df")))
 
 
-def tfidf(token_counts: DataFrame, lengths: DataFrame, vocab: DataFrame, idf: DataFrame, key: str,
+def tfidf(token_counts: DataFrame, lengths: DataFrame, vocab: DataFrame, rare_df: int | None, n_docs: int, key: str,
           min_distinct: int = 2) -> DataFrame:
-    """(key, token, token_index, weight = count / length * idf) per distinct token.
+    """(key, token, token_index, weight = count / length * ln(N / df)) per distinct token.
 
     ``token_counts``: (key, token, count); ``lengths``: (key, length). Keys with fewer than
-    ``min_distinct`` distinct tokens are dropped; out-of-vocabulary tokens share index -1.
+    ``min_distinct`` distinct tokens are dropped. Out-of-vocabulary tokens share index -1 and the
+    document frequency ``rare_df``.
     """
     enough = (token_counts.groupBy(key).agg(F.count(F.lit(1)).alias("_d"))
               .where(F.col("_d") >= min_distinct).select(key))
     out = (token_counts.join(enough, key, "left_semi").join(lengths, key)
-           .join(vocab.select("token", "token_index"), "token", "left")
-           .withColumn("token_index", F.coalesce(F.col("token_index"), F.lit(OOV_INDEX)).cast("int"))
-           .join(idf.select("token_index", "idf"), "token_index", "left"))
-    return out.select(key, "token", "token_index",
-                      (F.col("count") / F.col("length") * F.coalesce(F.col("idf"), F.lit(0.0))).alias("weight"))
+           .join(vocab.select("token", "token_index", "df"), "token", "left"))
+    idf = F.log(F.lit(float(n_docs)) / F.coalesce(F.col("df"), F.lit(rare_df).cast("long")))
+    return out.select(key, "token", F.coalesce(F.col("token_index"), F.lit(OOV_INDEX)).cast("int").alias("token_index"),
+                      (F.col("count") / F.col("length") * F.coalesce(idf, F.lit(0.0))).alias("weight"))
 
 
 def token_counts(docs: DataFrame, key: str) -> DataFrame:

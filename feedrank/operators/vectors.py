@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.columns import first_element, has_reaction, zero_if_null
 from feedrank.operators.indexing import dense_index
+from feedrank.session import cut
 
 USER, OWNER = "instanceId_userId", "metadata_ownerId"
 
@@ -98,3 +99,27 @@ def user_feedback_vector(history: DataFrame, classes: DataFrame, min_rows: int =
     aggs += [F.count(F.lit(1)).cast("double"), F.count_if(liked).cast("double")]
     return (rows.groupBy(USER).agg(F.array(*aggs).alias("vector"), F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_rows).drop("_n"))
+
+
+def similar_owners(log: DataFrame, k: int = 10, min_affinity: float = 0.7) -> DataFrame:
+    """Each owner's ``k`` owners with the largest overlap of strongly attached users.
+
+    Overlap is shared users over users of either owner; ties go to the smaller id. Owners that share
+    no user with another are absent. Pairs are formed per user, so their number grows with the owners
+    that one person likes, not with an owner's audience, and they are counted before the shuffle.
+    """
+    affinity = F.col("auditweights_userOwner_CREATE_LIKE")
+    # NaN compares greater than any number, so it is excluded by name.
+    attached = cut(log.where((affinity > min_affinity) & ~F.isnan(affinity)).select(USER, OWNER).distinct())
+    sizes = attached.groupBy(OWNER).agg(F.count(F.lit(1)).alias("n"))
+    other = attached.select(USER, F.col(OWNER).alias("neighbor"))
+    pairs = (attached.join(other, USER).where(F.col(OWNER) < F.col("neighbor"))
+             .groupBy(OWNER, "neighbor").agg(F.count(F.lit(1)).alias("shared"))
+             .join(sizes, OWNER).join(sizes.select(F.col(OWNER).alias("neighbor"), F.col("n").alias("m")), "neighbor")
+             .withColumn("similarity", F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))))
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col(OWNER), F.col("neighbor"), "shared", "similarity"),
+        F.struct(F.col("neighbor").alias(OWNER), F.col(OWNER).alias("neighbor"), "shared", "similarity"))))
+    best = Window.partitionBy(OWNER).orderBy(F.col("similarity").desc(), "neighbor")
+    return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(OWNER, "rank", "neighbor", "shared", "similarity"))

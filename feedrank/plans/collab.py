@@ -587,3 +587,21 @@ def approx_object_audience(spark: SparkSession, data_dir: str, rsd: float = 0.01
     map-side, so even the most viewed post costs a few kilobytes of state)."""
     return (table(spark, data_dir, "feed_shows").groupBy(OBJECT)
             .agg(F.approx_count_distinct(USER, rsd).cast("double").alias("objectUsersApprox")))
+
+
+def similar_owners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each owner, the ``k`` owners whose strongly attached users overlap most with its own."""
+    from feedrank.operators.vectors import similar_owners as _similar
+    return _similar(table(spark, data_dir, "feed_shows"), k)
+
+
+SIMILAR_OWNERS_SQL = """
+WITH a AS (SELECT DISTINCT instanceId_userId AS u, metadata_ownerId AS o FROM feed_shows
+           WHERE auditweights_userOwner_CREATE_LIKE > 0.7 AND NOT isnan(auditweights_userOwner_CREATE_LIKE)),
+n AS (SELECT o, count(*) AS n FROM a GROUP BY 1),
+p AS (SELECT x.o, y.o AS neighbor, count(*) AS shared FROM a x JOIN a y ON x.u = y.u AND x.o <> y.o GROUP BY 1, 2),
+s AS (SELECT p.*, shared / (n.n + m.n - shared) AS similarity FROM p JOIN n ON n.o = p.o JOIN n m ON m.o = p.neighbor)
+SELECT o AS metadata_ownerId, CAST(row_number() OVER (PARTITION BY o ORDER BY similarity DESC, neighbor) AS INT) AS rank,
+  neighbor, shared, similarity FROM s
+QUALIFY row_number() OVER (PARTITION BY o ORDER BY similarity DESC, neighbor) <= 10
+"""

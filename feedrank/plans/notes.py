@@ -193,11 +193,11 @@ def _object_docs(spark, data_dir):
 def object_text_tfidf(spark: SparkSession, data_dir: str, min_df: int = 16) -> DataFrame:
     """TF-IDF weights of each active note post's tokens (one text per post)."""
     docs = cut(_object_docs(spark, data_dir))
-    lists = cut(text.weighted_lists(docs))
+    lists = text.weighted_lists(docs)
     vocab = cut(text.vocabulary(lists, min_df))
-    idf = text.idf_table(lists, vocab, docs.count())
+    rare_df = text.rare_frequency(lists, vocab).first().df
     counts, lengths = text.token_counts(docs, "objectId")
-    out = cut(text.tfidf(counts, lengths, vocab, idf, "objectId"))
+    out = cut(text.tfidf(counts, lengths, vocab, rare_df, docs.count(), "objectId"))
     sinks.write_sparse_vectors(out, "objectId", "token_index", "weight", fresh_dir(spark, "object-tfidf"))
     return out
 
@@ -241,14 +241,14 @@ def user_text_tfidf(spark: SparkSession, data_dir: str, min_df: int = 16) -> Dat
     lists = cut(text.weighted_lists(texts.join(per_post, "objectId"), "w"))
     n_docs = lists.agg(F.sum("w")).first()[0] or 0
     vocab = cut(text.vocabulary(lists, min_df))
-    idf = text.idf_table(lists, vocab, n_docs)
+    rare_df = text.rare_frequency(lists, vocab).first().df
     post_tokens = (texts.select("objectId", F.explode("preprocessed").alias("token"))
                    .groupBy("objectId", "token").agg(F.count(F.lit(1)).alias("c")))
     post_len = texts.groupBy("objectId").agg(F.sum(F.size("preprocessed")).alias("len"))
     counts = (shows.join(post_tokens, "objectId").groupBy(USER, "token")
               .agg(F.sum(F.col("m") * F.col("c")).alias("count")))
     lengths = shows.join(post_len, "objectId").groupBy(USER).agg(F.sum(F.col("m") * F.col("len")).alias("length"))
-    out = cut(text.tfidf(counts, lengths, vocab, idf, USER))
+    out = cut(text.tfidf(counts, lengths, vocab, rare_df, n_docs, USER))
     sinks.write_sparse_vectors(out, USER, "token_index", "weight", fresh_dir(spark, "user-tfidf"))
     return out
 

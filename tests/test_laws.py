@@ -191,3 +191,30 @@ def test_similar_documents_with_zero_vectors_and_ties(spark):
         assert got[(1, 1)] == (2, 1.0) and got[(1, 2)] == (6, 1.0)
         assert got[(4, 1)] == (1, 0.0) and got[(4, 2)] == (2, 0.0)
         assert got[(3, 1)] == (1, 0.0) and got[(3, 2)] == (2, 0.0)
+
+
+def test_note_topics_gather_posts_that_share_tokens(spark):
+    path = oracle.sf_dir("sf0.1")
+    topics = {r.objectId: r.cluster for r in documents.note_topic_map(spark, path, restarts=2).collect()}
+    _, rows = oracle.sql_rows(path, "SELECT objectId, min(preprocessed) FROM post_texts WHERE preprocessed IS NOT NULL GROUP BY 1")
+    assert topics.keys() == {r[0] for r in rows}
+    assert set(topics.values()) <= set(range(200))
+    by_list = {}
+    for post, tokens in rows:
+        by_list.setdefault(tuple(tokens), set()).add(topics[post])
+    assert all(len(found) == 1 for found in by_list.values())
+    vocabulary = {t: i for i, t in enumerate(sorted({t for _, tokens in rows for t in tokens}))}
+    held = np.zeros((len(rows), len(vocabulary)), np.float32)
+    for i, (_, tokens) in enumerate(rows):
+        held[i, [vocabulary[t] for t in tokens]] = 1
+    both = held @ held.T
+    size = held.sum(axis=1)
+    shared = both / np.maximum(size[:, None] + size[None] - both, 1)
+    own = np.array([topics[r[0]] for r in rows])
+    same = own[:, None] == own[None]
+    np.fill_diagonal(same, False)
+    alone = ~same.any(axis=1)
+    other = own[:, None] != own[None]
+    within = (shared * same).sum(axis=1)[~alone] / same.sum(axis=1)[~alone]
+    across = (shared * other).sum(axis=1)[~alone] / other.sum(axis=1)[~alone]
+    assert within.mean() > across.mean()

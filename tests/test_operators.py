@@ -165,9 +165,9 @@ def test_tfidf_example_with_small_vocabulary(spark):
     docs = spark.createDataFrame([(1, ["a", "a", "b"]), (2, ["a", "c"]), (3, ["d"])], "objectId long, preprocessed array<string>")
     lists = text.weighted_lists(docs)
     vocab = text.vocabulary(lists, 2)
-    idf = text.idf_table(lists, vocab, 3)
+    rare_df = text.rare_frequency(lists, vocab).first().df
     counts, lengths = text.token_counts(docs, "objectId")
-    got = {(r.objectId, r.token): (r.token_index, r.weight) for r in text.tfidf(counts, lengths, vocab, idf, "objectId").collect()}
+    got = {(r.objectId, r.token): (r.token_index, r.weight) for r in text.tfidf(counts, lengths, vocab, rare_df, 3, "objectId").collect()}
     assert set(got) == {(1, "a"), (1, "b"), (2, "a"), (2, "c")}
     assert math.isclose(got[(1, "a")][1], 2 / 3 * math.log(1.5))
     assert got[(1, "b")] == (-1, 0.0)
