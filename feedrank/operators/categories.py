@@ -106,3 +106,31 @@ def known_like(current: DataFrame, history_dedup: DataFrame) -> DataFrame:
     hist = history_dedup.groupBy(USER, OBJECT).agg(F.max(has_reaction("Liked").cast("int")).alias("knownLike"))
     return (current.select(USER, OBJECT).distinct().join(hist, [USER, OBJECT], "left")
             .withColumn("knownLike", F.coalesce(F.col("knownLike"), F.lit(-1)).cast("int")))
+
+
+def liked_class_by_day(log: DataFrame, classes: DataFrame, min_score: float = 1e-6) -> DataFrame:
+    """Per (user, day) of ``log``: ``userLikedCat2``, the class of largest score sum among the distinct
+    first images that the user liked on earlier days; a pair without one is absent.
+
+    Images are first summed to one row per user, class and day, so what meets a user's days is bounded
+    by the classes and the days, not by the user's rows.
+    """
+    liked = (log.where(is_train() & has_reaction("Liked")).select(USER, "day", first_element("ImageId").alias("hash"))
+             .where(F.col("hash").isNotNull()).groupBy(USER, "hash").agg(F.min("day").alias("since")))
+    sums = (classify(liked, classes).where(F.col("score") > min_score)
+            .groupBy(USER, "clazz", "since").agg(F.sum("score").alias("s")))
+    per_class = (log.select(USER, "day").distinct().join(sums, USER).where(F.col("since") < F.col("day"))
+                 .groupBy(USER, "day", "clazz").agg(F.sum("s").alias("s")))
+    best = F.max(F.struct("s", (-F.col("clazz")).alias("neg")))
+    return per_class.groupBy(USER, "day").agg(best.alias("_b")).select(USER, "day", (-F.col("_b.neg")).alias("userLikedCat2"))
+
+
+def row_categories(log: DataFrame, topics: DataFrame, classes: DataFrame) -> DataFrame:
+    """``log`` with its post's topic and image class, its owner's and user's image class, and the class
+    of the images that the user liked on earlier days (-1 where there is none, except a post without image: null)."""
+    out = with_topic(log, topics).join(object_image_class(log, classes).select(OBJECT, "myCat"), OBJECT, "left")
+    for entity, prefix in ((OWNER, "owner"), (USER, "user")):
+        profile = image_class_profile(first_image_pairs(log, entity), classes, entity, prefix, "classes")
+        out = out.join(profile.select(entity, f"{prefix}Cat2"), entity, "left")
+    out = out.join(liked_class_by_day(log, classes), [USER, "day"], "left")
+    return out.fillna(-1, ["ownerCat2", "userCat2", "userLikedCat2"])

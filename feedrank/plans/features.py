@@ -12,6 +12,7 @@ for live serving.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 
 from feedrank.functions.columns import SIGNALS, has_reaction, zero_if_null
 from feedrank.functions.scalars import array_features, calendar_features, text_flags, time_deltas
-from feedrank.operators import categories, collapse, sequences, splits, stats
+from feedrank.operators import categories, collapse, derived, sequences, splits, stats
 from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, table
-from feedrank.session import cut
+from feedrank.session import cut, fresh_dir
 from feedrank.sources.labels import image_classes_by_hash
 
+log = logging.getLogger(__name__)
+
 AUTHOR = "metadata_authorId"
 
 
@@ -131,7 +134,7 @@ def collab_features(log: DataFrame, topics: DataFrame, classes: DataFrame, mode:
           if lookahead else []),
     ])
     if lookahead:
-        out = out.join(cut(_collab_lookahead(rows)), collapse.IMPRESSION_KEY, "left")
+        out = out.join(cut(_collab_lookahead(rows)), [USER, OBJECT], "left")
     return out.drop("ageDays")
 
 
@@ -141,8 +144,8 @@ def image_classes_by_hash_passthrough(classes: DataFrame) -> DataFrame:
 
 
 def _collab_lookahead(rows: DataFrame) -> DataFrame:
-    """Next values and ranges computed on the collapsed current rows, from a narrow
-    projection keyed by the collapse key (windows never carry the wide rows)."""
+    """Next values and ranges per user and post, computed on a narrow projection of the collapsed
+    current rows. All devices on which a user saw a post share the values of the latest showing."""
     counters = {"auditweights_numShows": "auditweights_numShows", "auditweights_numLikes": "auditweights_numLikes",
                 "auditweights_numDislikes": "auditweights_numDislikes", "auditweights_ctr_high": "auditweights_ctr_high"}
     zero = {c: zero_if_null(c) for c in list(counters) + ["userOwnerCounters_CREATE_LIKE",
@@ -158,8 +161,9 @@ def _collab_lookahead(rows: DataFrame) -> DataFrame:
     rng = stats.counter_range(rows).select(
         OBJECT, *[F.col(f"{n}{m}").alias(f"auditweights_{n}{m}") for n in ("numShows", "numLikes", "numDislikes")
                   for m in ("Max", "Min")])
-    out = out.join(rng, OBJECT, "left")
-    return out.drop(*[f"_z_{c}" for c in zero], "_sex", TS)
+    values = [c for c in out.columns if c.endswith("Next")]
+    latest = F.max(F.struct(TS, DEVICE, OWNER, *values)).alias("_latest")
+    return out.groupBy(USER, OBJECT).agg(latest).select(USER, OBJECT, *[f"_latest.{c}" for c in values]).join(rng, OBJECT, "left")
 
 
 def collab_feature_table(spark: SparkSession, data_dir: str, mode: str = "ForTest",
@@ -309,12 +313,17 @@ def text_feature_table(spark: SparkSession, data_dir: str, mode: str = "ForTest"
                          table(spark, data_dir, "post_texts"), table(spark, data_dir, "post_topics"), mode)
 
 
-def model_matrix(spark: SparkSession, data_dir: str, mode: str = "ForTest") -> DataFrame:
-    """The model's input matrix: collab feature table plus derived rates, deviations, ratios
-    and deltas; categorical columns first; nulls and NaN filled with -999."""
-    from feedrank.operators.derived import derived_features, model_matrix as _matrix
-    matrix, _, _ = _matrix(derived_features(collab_feature_table(spark, data_dir, mode)))
-    return matrix
+def model_matrix(spark: SparkSession, data_dir: str, mode: str = "ForTest", keep: list[str] | None = None) -> DataFrame:
+    """The model's 169 columns of the collab feature table with its derived rates, deviations, ratios
+    and deltas; nulls and NaN filled with -999.
+
+    Names of table columns found in no column list are logged and written as a text file.
+    """
+    wide = derived.derived_features(collab_feature_table(spark, data_dir, mode))
+    unlisted = derived.unlisted_columns(wide)
+    log.warning("columns in no column list: %s", unlisted)
+    spark.createDataFrame([(c,) for c in unlisted], "value string").coalesce(1).write.text(fresh_dir(spark, "unlisted-columns"))
+    return derived.model_matrix(wide, keep)
 
 
 def user_activity_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.functions.columns import has_reaction, is_train
-from feedrank.operators import metrics, models, ranking, splits
-from feedrank.plans.common import OBJECT, TS, USER, table
-from feedrank.session import fresh_dir
+from feedrank.functions.scalars import array_features
+from feedrank.operators import categories, metrics, models, ranking, splits
+from feedrank.operators.derived import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, table
+from feedrank.plans.features import model_matrix
+from feedrank.session import cut, fresh_dir
 from feedrank.sources import sinks
+from feedrank.sources.labels import image_classes_by_hash
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +35,19 @@ def _rows(spark, data_dir):
     return models.row_features(table(spark, data_dir, "feed_shows"))
 
 
-def _prepare(fit: DataFrame, others: list[DataFrame], prior: float | None = None):
-    fit, others = models.target_encode(fit, others, models.ROW_CATEGORICALS, "label",
-                                       id_cols=[USER, OBJECT, "audit_clientType", TS], prior=prior)
-    exclude = models.EXCLUDED_ROW_COLUMNS | set(models.ROW_CATEGORICALS) | {"label", "isUnLiked", "weight"}
-    features = models.numeric_columns(fit, exclude)
-    fit = models.fill_missing(fit, features)
-    others = [models.fill_missing(o, features) for o in others]
-    return fit, others, features
+ROW_ID = [USER, OBJECT, DEVICE, TS]
+
+
+def _prepare(fit: DataFrame, others: list[DataFrame], categoricals: list[str] | None = None,
+             numeric: list[str] | None = None):
+    """Encode ``categoricals`` (by default those a log row carries) and fill missing ``numeric`` inputs
+    (by default all numeric columns of the row); returns both parts and the names of the model's inputs."""
+    categoricals = categoricals or models.ROW_CATEGORICALS
+    if numeric is None:
+        numeric = models.numeric_columns(fit, models.EXCLUDED_ROW_COLUMNS | set(categoricals) | {"label", "isUnLiked", "weight"})
+    fit, others = models.target_encode(fit, others, categoricals, ROW_ID)
+    features = numeric + [f"{c}_te" for c in categoricals]
+    return models.fill_missing(fit, features), [models.fill_missing(o, features) for o in others], features
 
 
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -54,11 +63,17 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return splits.training_label(rows, CUTOFF_MS)
 
 
-def fit_like_model(spark: SparkSession, fit: DataFrame, others: list[DataFrame], max_iter: int = 40):
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write scores to the shared folder and read them back, so that they are computed once."""
+    path = fresh_dir(spark, name)
+    sinks.write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def fit_like_model(spark: SparkSession, fit: DataFrame, others: list[DataFrame], max_iter: int = 40,
+                   categoricals: list[str] | None = None, numeric: list[str] | None = None):
     """Encode, materialise and fit; returns (model, features, fit rows, scored others)."""
-    rate = models.label_rate(fit)
-    fit = models.positive_weight(fit, rate=rate)
-    fit, others, features = _prepare(fit, others, prior=rate)
+    fit, others, features = _prepare(models.positive_weight(fit), others, categoricals, numeric)
     fit = _materialise(spark, fit, "like-train")
     model = models.like_classifier(features, max_iter=max_iter).fit(fit)
     return model, features, fit, [models.with_scores(model, o) for o in others]
@@ -88,7 +103,8 @@ def train_like_model(spark: SparkSession, data_dir: str, max_iter: int = 40) ->
     rows = _labelled(_rows(spark, data_dir))
     fit = rows.where(F.col(TS) < CUTOFF_MS)
     valid = rows.where(F.col(TS) >= CUTOFF_MS)
-    model, features, fit_m, (valid_s,) = fit_like_model(spark, fit, [valid], max_iter)
+    model, _, fit_m, (valid_s,) = fit_like_model(spark, fit, [valid], max_iter)
+    valid_s = _stored(spark, valid_s.select(USER, OBJECT, TS, "probability_1", "label"), "validation-scores")
     _report(spark, model, {"train": models.with_scores(model, fit_m), "valid": valid_s})
     return valid_s.select(USER, OBJECT, TS, F.col("probability_1").alias("probability"))
 
@@ -104,42 +120,49 @@ def feature_importance(spark: SparkSession, data_dir: str, max_iter: int = 40) -
 def score_impressions(spark: SparkSession, data_dir: str, max_iter: int = 40) -> DataFrame:
     """Refit the like model on all labelled rows and score every test row (raw margin and class).
 
-    Predictions are stored as a (user, post, prediction) table in the shared folder.
+    Predictions are stored as a table in the shared folder.
     """
     log_rows = _rows(spark, data_dir)
     fit = _labelled(log_rows)
     test = log_rows.where(F.col("split") == "test").withColumn("label", F.lit(0))
     model, _, _, (scored,) = fit_like_model(spark, fit, [test], max_iter)
     out = scored.select(USER, OBJECT, TS, F.col("margin").alias("prediction"), "predicted_class")
-    path = fresh_dir(spark, "test-predictions")
-    sinks.write_table(out.select(USER, OBJECT, "prediction"), path)
-    return out
+    return _stored(spark, out, "test-predictions")
 
 
 def train_group_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranker with users as query groups, fitted before the cutoff; scores later rows."""
     rows = _labelled(_rows(spark, data_dir))
     early = rows.where(F.col(TS) < CUTOFF_MS)
-    fit, (valid,), features = _prepare(early, [rows.where(F.col(TS) >= CUTOFF_MS)], models.label_rate(early))
+    fit, (valid,), features = _prepare(early, [rows.where(F.col(TS) >= CUTOFF_MS)])
     fit = _materialise(spark, fit, "ranker-train")
     assembler, model = models.demeaned_ranker(fit, features, USER)
     scored = model.transform(assembler.transform(valid))
     return scored.select(USER, OBJECT, TS, F.col("prediction").alias("score"))
 
 
+# The eighteen categorical columns by their log names, in output order.
+ENCODED = [USER, OWNER, DEVICE, "instanceId_objectType", "audit_resourceType", "metadata_authorId", "user_gender",
+           "membership_status", "myCat", "ownerCat2", "userCat2", "userLikedCat2", "textCat", "user_region",
+           "user_ID_country", "user_ID_Location", "IS_EXTERNAL_SHARE", "metadata_platform"]
+
+
 def encode_categoricals(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Categorical columns as out-of-fold target means (labelled rows) or full-data means (test rows).
+    """Like rates of each row's eighteen categories: out of fold on labelled rows, over all labelled
+    rows on test rows.
 
-    Output: the row's ids and time, its label (null on test rows) and ``<column>_te`` per
-    categorical column.
+    A user's likes decide ``userLikedCat2`` of that user's later rows, so this category's folds hold
+    whole users; no row's rate then depends on its own reaction.
     """
-    rows = _rows(spark, data_dir)
-    fit = rows.where(is_train()).withColumn("label", (has_reaction("Liked") & ~has_reaction("Unliked")).cast("int"))
-    test = rows.where(~is_train()).withColumn("label", F.lit(None).cast("int"))
-    fit, (test,) = models.target_encode(fit, [test], models.ROW_CATEGORICALS, "label", folds,
-                                        id_cols=[USER, OBJECT, "audit_clientType", TS])
-    cols = [USER, OBJECT, "audit_clientType", TS, "split", "label"] + [f"{c}_te" for c in models.ROW_CATEGORICALS]
-    return fit.select(*cols).unionByName(test.select(*cols))
+    rows = categories.row_categories(table(spark, data_dir, "feed_shows"), table(spark, data_dir, "post_topics"),
+                                     image_classes_by_hash(table(spark, data_dir, "image_classes")))
+    rows = array_features(rows).select(*dict.fromkeys(ROW_ID + ENCODED), "split",
+                                       (has_reaction("Liked") & ~has_reaction("Unliked")).cast("int").alias("label"))
+    rows = cut(rows)
+    fit, (test,) = models.target_encode(rows.where(is_train()), [rows.where(~is_train())], ENCODED, ROW_ID, folds=folds,
+                                        grouped={"userLikedCat2": [USER]})
+    names = ROW_ID + [f"{c}_te" for c in ENCODED]
+    return fit.select(*names).unionByName(test.select(*names))
 
 
 def _submission_label(rows: DataFrame) -> DataFrame:
@@ -179,6 +202,7 @@ def feed_ranking_submission(spark: SparkSession, data_dir: str, max_iter: int =
     per_user = metrics.auc_by_group(_holdout_scores(spark, rows, max_iter, holdout_days), [USER], "margin", "y")
     holdout = per_user.where(F.col("auc").isNotNull()).agg(F.avg("auc")).first()[0]
     log.info("holdout mean per-user AUC: %s", holdout)
+    sinks.write_table(spark.createDataFrame([(holdout,)], "mean_user_auc double"), fresh_dir(spark, "holdout-auc"))
 
     test = rows.where(F.col("split") == "test").withColumn("label", F.lit(0))
     _, _, _, (scored,) = fit_like_model(spark, train, [test], max_iter)
@@ -186,3 +210,35 @@ def feed_ranking_submission(spark: SparkSession, data_dir: str, max_iter: int =
     path = fresh_dir(spark, "submission")
     sinks.write_ranked_lists(lists, USER, "objects", path)
     return sinks.read_ranked_lists(spark, path)
+
+
+def _wide_rows(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    """The model matrix of one slice with row ids and label, written once for all later passes."""
+    matrix = model_matrix(spark, data_dir, mode, keep=ROW_ID)
+    label = ((F.col("isLiked") == 1) & (F.col("isUnLiked") == 0)).cast("int")
+    return _materialise(spark, matrix.withColumn("label", label), f"matrix-{mode}")
+
+
+def _fit_wide(spark: SparkSession, fit: DataFrame, other: DataFrame, max_iter: int) -> DataFrame:
+    scored = fit_like_model(spark, fit, [other], max_iter, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)[3][0]
+    return _stored(spark, scored.select(USER, OBJECT, F.col("margin").alias("score"), "label"), "wide-model-scores")
+
+
+def wide_model_validation(spark: SparkSession, train: DataFrame, max_iter: int = 40) -> DataFrame:
+    """Per-user ROC AUC on rows shown from the cutoff on, of the model fitted on the earlier ones."""
+    scored = _fit_wide(spark, train.where(F.col(TS) < CUTOFF_MS), train.where(F.col(TS) >= CUTOFF_MS), max_iter)
+    return metrics.auc_by_group(scored, [USER], "score", "label").where(F.col("auc").isNotNull())
+
+
+def feature_table_ranking(spark: SparkSession, data_dir: str, max_iter: int = 40) -> DataFrame:
+    """Rank each test user's posts by a like model on the 169 columns of the collab feature table.
+
+    The model is first validated on the later training rows (mean AUC written to the shared folder),
+    then fitted on all of them. Scores are stored as a table, lists as gzip CSV lines ``user,"[o1, o2]"``.
+    """
+    train, test = _wide_rows(spark, data_dir, "ForTrainForSubmit2"), _wide_rows(spark, data_dir, "ForSubmit")
+    report = wide_model_validation(spark, train, max_iter).agg(F.count(F.lit(1)).alias("users"), F.avg("auc").alias("mean_user_auc"))
+    sinks.write_table(report, fresh_dir(spark, "wide-model-validation"))
+    scores = ranking.pair_scores(_fit_wide(spark, train, test, max_iter), "score")
+    sinks.write_ranked_lists(ranking.ranked_lists(scores), USER, "objects", fresh_dir(spark, "wide-model-lists"))
+    return ranking.ranked_positions(scores).select(USER, OBJECT, "score", "rank")
