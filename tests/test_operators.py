@@ -3,11 +3,13 @@
 import datetime as dt
 import math
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.scalars import calendar_features
 from feedrank.operators import categories, collapse, metrics, sequences, splits, stats, text
 from feedrank.operators.indexing import dense_index
+from feedrank.operators.ordering import SLICE, neighbor_values, running_sum, sliced
 from rows import feed, photo
 
 
@@ -101,14 +103,25 @@ def test_next_distinct_value_example(spark):
     assert [r.n for r in out.orderBy("audit_timestamp").collect()] == [7, 7, 9, 7, 9]
 
 
-def test_next_counters_example_and_bucket_border(spark):
+def test_next_counters_example_and_partition_border(spark):
     df = _values(spark, [5, 5, 7, 5, 9])
-    for bucket in (None, 2):
+    for partitions in (1, 3):
         out = sequences.next_counters(df, {"n": "v"}, key="instanceId_objectId",
-                                      order=["audit_timestamp"], bucket_ms=bucket)
+                                      order=["audit_timestamp"], partitions=partitions)
         assert [r.n for r in out.orderBy("audit_timestamp").collect()] == [5, 7, 5, 9, 9]
 
 
+def test_hot_key_within_one_day_spans_partitions(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 10 < 9, 1).otherwise(F.col("id")).alias("k"),
+                                    (F.col("id") * 7919 % 3001).alias("t"), F.col("id").alias("v"))
+    parts = sliced(rows, ["k"], ["t"], 8)
+    assert parts.where("k = 1").select(SLICE).distinct().count() > 4
+    found = running_sum(neighbor_values(parts, ["k"], ["t"], ["v"]), ["k"], ["t"], "v", "total").drop(SLICE)
+    w = Window.partitionBy("k").orderBy("t")
+    expected = rows.withColumn("_next_v", F.lead("v").over(w)).withColumn("total", F.sum("v").over(w))
+    assert found.select(expected.columns).exceptAll(expected).count() == 0 and found.count() == 3000
+
+
 def test_next_counters_tied_times_follow_order(spark):
     df = spark.createDataFrame([(10, 0, 2, 8.0), (10, 0, 1, 3.0)],
                                "instanceId_objectId long, audit_timestamp long, instanceId_userId long, v double")
@@ -118,16 +131,15 @@ def test_next_counters_tied_times_follow_order(spark):
 
 def test_value_successor_example(spark):
     df = _values(spark, [5, 5, 7, 5, 9])
-    for bucket in (None, 2):
-        out = sequences.value_successor(df, ["instanceId_objectId", "sex"], ["audit_timestamp"], "v", "n", bucket)
-        assert [r.n for r in out.orderBy("audit_timestamp").collect()] == [9, 9, 5, 9, 9]
+    out = sequences.value_successor(df, ["instanceId_objectId", "sex"], ["audit_timestamp"], "v", "n")
+    assert [r.n for r in out.orderBy("audit_timestamp").collect()] == [9, 9, 5, 9, 9]
 
 
 def test_feed_sessions_example(spark):
     df = photo(spark, [{"instanceId_objectId": o, "audit_timestamp": t} for o, t in [(1, 0), (2, 600000), (3, 1200001)]])
-    for bucket in (None, 600000):
+    for partitions in (1, 3):
         got = sorted((r.instanceId_objectId, r.userObjectFeedSize, r.userObjectFeedIndex)
-                     for r in sequences.feed_sessions(df, 600000, bucket_ms=bucket).collect())
+                     for r in sequences.feed_sessions(df, 600000, partitions=partitions).collect())
         assert got == [(1, 2, 1), (2, 2, 0), (3, 1, 0)]
 
 
@@ -135,7 +147,7 @@ def test_feed_sessions_uses_latest_showing_of_a_post(spark):
     df = photo(spark, [{"instanceId_objectId": o, "audit_timestamp": t, "audit_clientType": d}
                        for o, t, d in [(1, 0, "MOB"), (2, 100, "MOB"), (1, 5_000_000, "WEB")]])
     got = sorted((r.instanceId_objectId, r.userObjectFeedSize, r.userObjectFeedIndex)
-                 for r in sequences.feed_sessions(df, 600000, bucket_ms=3_600_000).collect())
+                 for r in sequences.feed_sessions(df, 600000).collect())
     assert got == [(1, 1, 0), (2, 2, 0)]
 
 
