@@ -360,9 +360,15 @@ FROM t c LEFT JOIN h USING (instanceId_userId) WHERE c.i >= c.n - 7
 """
 
 
-def cap_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's earliest 255 labelled rows."""
-    return row_key(ranking.cap_per_user(train_rows(spark, data_dir), 255))
+def cap_per_user(spark: SparkSession, data_dir: str, n: int = 255) -> DataFrame:
+    """Each user's earliest ``n`` labelled rows."""
+    return row_key(ranking.cap_per_user(train_rows(spark, data_dir), n))
+
+
+CAP_PER_USER_SQL = """
+SELECT instanceId_userId, instanceId_objectId, audit_clientType, audit_timestamp FROM feed_shows WHERE split = 'train'
+QUALIFY row_number() OVER (PARTITION BY instanceId_userId ORDER BY audit_timestamp, instanceId_objectId, audit_clientType) <= 255
+"""
 
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from feedrank.operators import derived, models as blocks, ranking
-from feedrank.plans import collab, models
+from feedrank.plans import models
 
 ROW = ["instanceId_userId", "instanceId_objectId", "audit_clientType", "audit_timestamp"]
 
@@ -51,3 +51,32 @@ def test_wide_model_ranks_every_test_post(spark, data_dir):
     assert out.count() == pairs.count() == out.select(ROW[:2]).intersect(pairs).count()
     gaps = out.groupBy(ROW[0]).agg(F.max("rank").alias("last"), F.count_distinct("rank").alias("ranks"), F.count("*").alias("posts"))
     assert gaps.where("last != posts or ranks != posts").count() == 0
+
+
+def test_users_keep_at_most_their_earliest_rows(spark):
+    rows = spark.range(620).select((F.col("id") % 2 + F.col("id").between(0, 19).cast("int") * 2).alias(ROW[0]), F.col("id").alias(ROW[1]),
+                                   F.lit("MOB").alias(ROW[2]), (-F.col("id")).alias(ROW[3]))
+    kept = {r[0]: (r[1], r[2]) for r in ranking.cap_per_user(rows).groupBy(ROW[0]).agg(F.count("*"), F.min(ROW[1])).collect()}
+    assert kept == {0: (255, 110), 1: (255, 111), 2: (10, 0), 3: (10, 1)}
+
+
+def test_every_test_row_gets_one_score(spark, data_dir):
+    test = spark.read.parquet(f"{data_dir}/feed_shows.parquet").where("split = 'test'").select(ROW[0], ROW[1], ROW[3])
+    out = models.score_impressions(spark, data_dir, max_iter=3)
+    found = out.select(test.columns)
+    assert found.exceptAll(test).count() == 0 == test.exceptAll(found).count()
+    assert out.where("prediction is null or predicted_class not in (0, 1) or (prediction > 0) != (predicted_class = 1)").count() == 0
+
+
+def test_group_ranker_orders_likes_within_users(spark, data_dir):
+    from feedrank.operators.metrics import auc_by_group
+    log = spark.read.parquet(f"{data_dir}/feed_shows.parquet").where("split = 'train'")
+    likes = log.groupBy(ROW[0], ROW[1], ROW[3]).agg(F.max(F.coalesce(F.array_contains("feedback", "Liked"), F.lit(False)).cast("int")).alias("y"))
+    scored = models.train_group_ranker(spark, data_dir).distinct().join(likes, [ROW[0], ROW[1], ROW[3]])
+    assert auc_by_group(scored, [ROW[0]], "score", "y").agg(F.avg("auc")).first()[0] > 0.5
+
+
+def test_importances_name_each_input_once(spark, data_dir):
+    found = {r.feature: r.importance for r in models.feature_importance(spark, data_dir, max_iter=3).collect()}
+    assert {"instanceId_userId", "audit_pos", "metadata_platform"} <= found.keys()
+    assert min(found.values()) >= 0 and max(found.values()) > 0
