@@ -75,11 +75,11 @@ def _activity_aggs(cls: str, images: str, liked, disliked, compat: bool = False)
 def user_activity_vector(features: DataFrame, compat: bool = False) -> DataFrame:
     """33 values per user from photo feature rows: device counts, mean image count, dislike and
     like counts and rates, counts of each predicted class, mean post-day popularity (twice)
-    and mean show delay. ``compat=True`` counts dislikes as likes, as the literal code did."""
+    and mean show delay. A null class reads as 0. ``compat=True`` counts dislikes as likes, as the literal code did."""
     aggs = _activity_aggs("myCat", "imagesN", F.col("isLiked") == 1, F.col("isDisLiked") == 1, compat)
     aggs += [F.avg(F.col("objectDayPopulation").cast("double"))] * 2
     aggs.append(F.avg(F.col("showDelay").cast("double")))
-    return features.groupBy(USER).agg(F.array(*aggs).alias("vector"))
+    return features.fillna(0, ["myCat"]).groupBy(USER).agg(F.array(*aggs).alias("vector"))
 
 
 def user_feedback_vector(history: DataFrame, classes: DataFrame, min_rows: int = 2) -> DataFrame:
