@@ -38,19 +38,17 @@ NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 #: Hosts with fewer pages borrow the template deduced from all pages together.
 LEAST_PAGES = 10
 ANY_HOST = "*"
-#: The article's element holds at least this part of a host's varying text.
-ARTICLE_SHARE = 0.95
 BROADCAST_HOSTS = 500_000
 
 
 def blocks(source: str) -> tuple[Counter, list[tuple[str, str, bool, int]]]:
     """Element paths with their counts, and the blocks of text in page order.
 
-    A block is (path, text, aside, characters inside links). Character references are decoded after
+    A block is (path, text, aside, characters inside links). A headline that is a link counts as text. Character references are decoded after
     the markup is gone. Unclosed elements end with the element around them.
     """
     paths, found, stack = Counter(), [], [("", False)]
-    parts, linked, in_link = [], 0, False
+    parts, linked, in_link, in_headline = [], 0, False, False
 
     def end_block() -> None:
         nonlocal linked
@@ -63,11 +61,12 @@ def blocks(source: str) -> tuple[Counter, list[tuple[str, str, bool, int]]]:
         closing, tag, names, text = token[2], (token[3] or "").lower(), token[4], token[5]
         if text is not None:
             parts.append(text)
-            linked += len(text) * in_link
+            linked += len(text) * (in_link and not in_headline)
         elif tag == "a":
             in_link = not closing
         elif tag in BREAKS:
             end_block()
+            in_headline = tag in ("h1", "h2") and not closing
             if tag not in CONTAINERS:
                 continue
             if closing:
@@ -132,7 +131,7 @@ def deduce_templates(pages: DataFrame, page: str, url: str, source: str) -> Data
     grouped = once.groupBy("host").agg(
         whole.alias("whole"), F.collect_list(F.when(~is_text, F.struct(F.length("token").alias("depth"), "token", "plain"))).alias("elements"),
         F.collect_list(F.when(is_text, F.col("token"))).alias("fixed"))
-    inner = F.filter("elements", lambda e: e["plain"] >= ARTICLE_SHARE * F.col("whole"))
+    inner = F.filter("elements", lambda e: e["plain"] == F.col("whole"))
     return grouped.select("host", F.array_max(inner)["token"].alias("article"), "fixed")
 
 

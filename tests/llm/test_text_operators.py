@@ -113,6 +113,19 @@ def test_pages_lose_their_template(spark):
     assert (got[90], got[91], got[92]) == ("", "", "plain words")
 
 
+def articles(spark, data):
+    table = spark.createDataFrame(data, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in templates.extract_articles(table).collect()}
+
+
+def test_titles_and_leads_beside_a_long_body_stay(spark):
+    page = ('<html><body><div class="x"><a href="/">Link {0}</a></div><article><h1>{1}</h1><div class="body"><p>' + "long text {0} " * 60
+            + "</p></div><p>End {0}</p></article></body></html>")
+    titles = ["Title {0}", '<a href="/{0}">Title {0}</a>']
+    got = articles(spark, [(i, f"http://h{i % 2}/", page.format(i, titles[i % 2].format(i))) for i in range(24)])
+    assert all(got[i].startswith(f"Title {i}\nlong text") and got[i].endswith(f"\nEnd {i}") for i in range(24))
+
+
 def test_toxic_words_survive_inserted_characters(spark):
     clean = [("the quiet river runs past green fields and old houses " * 2 + str(i), 0.0) for i in range(60)]
     toxic = [(f"well{i} stupid people{i} are idiot folk{i} said{i} stupid", 1.0) for i in range(40)]
