@@ -1,9 +1,9 @@
 """Main text of web pages, by deducing each host's page template from token occurrences.
 
-Tokens are a page's elements, told apart by their path, and its blocks of text. Tokens that occur
-equally often on every page of a host form an equivalence class. Classes that occur once a page are
-the template; nested by path, they show which element encloses the text that varies between pages.
-That element's remaining slots are the article.
+Tokens are a page's elements, told apart by their path, and its blocks of text. Tokens that occur on
+the same pages of a host form an equivalence class. A class with elements in it is a layout or a part
+of one, and its texts are template; broken or unusual pages only form further classes. What is left
+of a page's text varies, and the innermost template element around all of it is the article.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Set
+from itertools import takewhile
 
 import pandas as pd
 import xxhash
@@ -35,8 +36,11 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|ban
                          r"breadcrumbs?|footer|header|masthead|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|sharing|"
                          r"social|related|widget|pagination|pager|login|search|complementary|contentinfo|toolbar)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Hosts with fewer pages borrow the template deduced from all pages together.
-LEAST_PAGES = 10
+#: A class is template if it occurs on so many pages, and on this part of the host's pages.
+LEAST_PAGES, LEAST_PART = 3, 0.01
+#: Texts of a class that make up this part of its pages' text are copies of one article, not template.
+COPIES = 0.8
+#: Stands for all hosts together. What is template there is template on each host, however few pages it has.
 ANY_HOST = "*"
 BROADCAST_HOSTS = 500_000
 
@@ -92,63 +96,67 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#:]*)", 1), F.lit("")))
 
 
+def _text_token(path: str, text: str) -> str:
+    return f"{path} {_digest(text)}"
+
+
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and token: pages with it, a sum that identifies its occurrence vector, and its text.
+    """Per host and token: pages with it, its occurrences, a value that identifies the set of pages, and characters.
 
-    The sum adds a hash of the page for each occurrence, so equal vectors have equal sums.
+    The value combines hashes of the pages, so equal sets have equal values. Characters are a text's
+    own, or for an element all of its pages'. Pages without elements have no template and are left out.
     """
     for batch in batches:
-        rows: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+        rows: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for page, host, source in zip(batch["page"], batch["host"], batch["html"], strict=True):
             paths, found = blocks(source)
-            mark, plain = _digest(str(page)) >> 32, Counter()
-            for path, text, aside, linked in found:
-                if not aside:
-                    steps = path.split("/")
-                    plain.update({"/".join(steps[:i]): len(text) - linked for i in range(2, len(steps) + 1)})
-            texts = Counter(f"{path} {_digest(text)}" for path, text, _, _ in found)
+            if not paths:
+                continue
+            mark = xxhash.xxh3_64_intdigest(str(page)) >> 1
+            texts = Counter((path, text) for path, text, aside, _ in found if not aside)
+            whole = sum(len(text) * n for (_, text), n in texts.items())
+            tokens = [(path, n, whole) for path, n in paths.items()]
+            tokens += [(_text_token(path, text), n, len(text) * n) for (path, text), n in texts.items()]
             for name in (host, ANY_HOST):
-                for token, count in (*paths.items(), *texts.items(), ("", 1)):
+                for token, count, chars in tokens:
                     row = rows[name, token]
                     row[0] += 1
-                    row[1] += mark * count
-                    row[2] += plain.get(token, 0)
-        yield pd.DataFrame([(*k, *v) for k, v in rows.items()], columns=["host", "token", "pages", "vector", "plain"])
+                    row[1] += count
+                    row[2] ^= mark
+                    row[3] += chars
+        yield pd.DataFrame([(*k, *v) for k, v in rows.items()], columns=["host", "token", "pages", "times", "vector", "chars"])
 
 
 def deduce_templates(pages: DataFrame, page: str, url: str, source: str) -> DataFrame:
-    """One row per host, ``*`` for all together: (host, article path, fixed texts as digests).
+    """One row per host, ``*`` for all together: (host, elements that occur once a page, fixed texts as digests).
 
     Only sums per host and token are shuffled, never pages, so a host of any size is no burden.
     """
     tokens = (pages.select(F.col(page).alias("page"), host_of(F.col(url)).alias("host"), F.coalesce(source, F.lit("")).alias("html"))
-              .mapInPandas(_occurrences, "host string, token string, pages long, vector long, plain long")
-              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), F.sum("plain").alias("plain")))
-    total = tokens.where("token = ''").select("host", F.col("vector").alias("every"), F.col("pages").alias("all"))
-    once = tokens.join(total, "host").where((F.col("vector") == F.col("every")) & (F.col("token") != "") & (F.col("all") >= LEAST_PAGES))
+              .mapInPandas(_occurrences, "host string, token string, pages long, times long, vector long, chars long")
+              .groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "times", "chars")], F.bit_xor("vector").alias("vector")))
     is_text = F.col("token").contains(" ")
-    whole = F.max(F.when(~is_text, F.col("plain")))
-    grouped = once.groupBy("host").agg(
-        whole.alias("whole"), F.collect_list(F.when(~is_text, F.struct(F.length("token").alias("depth"), "token", "plain"))).alias("elements"),
-        F.collect_list(F.when(is_text, F.col("token"))).alias("fixed"))
-    inner = F.filter("elements", lambda e: e["plain"] == F.col("whole"))
-    return grouped.select("host", F.array_max(inner)["token"].alias("article"), "fixed")
+    classes = cut(tokens.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(
+        F.max(F.when(~is_text, F.col("chars"))).alias("whole"), F.sum(F.when(is_text, F.col("chars")).otherwise(0)).alias("same"),
+        F.collect_list(F.when(~is_text & (F.col("times") == F.col("pages")), F.col("token"))).alias("elements"),
+        F.collect_list(F.when(is_text, F.col("token"))).alias("fixed")).where("whole is not null"))
+    most = classes.groupBy("host").agg((F.max("pages") * LEAST_PART).alias("least"))
+    fixed = F.when(F.col("same") < COPIES * F.col("whole"), F.col("fixed"))
+    return (classes.join(most, "host").where("pages >= least").groupBy("host")
+            .agg(F.flatten(F.collect_list("elements")).alias("elements"), F.flatten(F.collect_list(fixed)).alias("fixed")))
 
 
-@F.pandas_udf(T.StringType())
-def article_text(source: pd.Series, article: pd.Series, fixed: pd.Series) -> pd.Series:
+def article_of(source: str, elements: Set[str], fixed: Set[str]) -> str:
     """The varying text inside the article's element, one line per block; menus and the like left out.
 
-    Without an article path, or on a page that lacks it, the whole page counts as the article.
+    That element is the innermost of ``elements`` around all varying text. Only blocks of mere links
+    can lie outside it. On a page without such an element, the whole page counts as the article.
     """
-    out = []
-    for page, path, known in zip(source, article, fixed, strict=True):
-        _, found = blocks(page or "")
-        fixed_texts = set(known) if known is not None else set()
-        main = [b for b in found if not b[2]]
-        inside = [b for b in main if path and (b[0] == path or b[0].startswith(path + "/"))]
-        out.append("\n".join(text for where, text, _, _ in inside or main if f"{where} {_digest(text)}" not in fixed_texts))
-    return pd.Series(out, dtype=object)
+    varying = [b for b in blocks(source)[1] if not b[2] and _text_token(b[0], b[1]) not in fixed]
+    steps = [path.split("/") for path, text, _, linked in varying if linked < len(text)]
+    shared = [s[0] for s in takewhile(lambda s: len(set(s)) == 1, zip(*steps))]
+    article = next((path for i in range(len(shared), 1, -1) if (path := "/".join(shared[:i])) in elements), "")
+    return "\n".join(text for path, text, _, _ in varying if f"{path}/".startswith(f"{article}/") or not article)
 
 
 def extract_articles(pages: DataFrame, page: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -156,9 +164,16 @@ def extract_articles(pages: DataFrame, page: str = "page_id", url: str = "url",
     templates = cut(deduce_templates(pages, page, url, source))
     rows = (pages.select(F.col(page), F.col(url), F.col(source).alias("_source"), host_of(F.col(url)).alias("_host"))
             .join(broadcast_up_to(templates.withColumnRenamed("host", "_host"), BROADCAST_HOSTS), "_host", "left"))
-    borrowed = templates.where(F.col("host") == ANY_HOST).first()
-    article = F.coalesce("article", F.lit(borrowed["article"] if borrowed else None).cast("string"))
-    return rows.select(page, url, article_text("_source", article, "fixed").alias("text"))
+    shared = templates.where(F.col("host") == ANY_HOST).first()
+    all_elements, all_fixed = (frozenset(shared[c] if shared else ()) for c in ("elements", "fixed"))
+
+    @F.pandas_udf(T.StringType())
+    def article_text(source: pd.Series, elements: pd.Series, fixed: pd.Series) -> pd.Series:
+        known = [[all_of.union(own if own is not None else ()) for own in column]
+                 for all_of, column in ((all_elements, elements), (all_fixed, fixed))]
+        return pd.Series([article_of(page or "", *sets) for page, *sets in zip(source, *known, strict=True)], dtype=object)
+
+    return rows.select(page, url, article_text("_source", "elements", "fixed").alias("text"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

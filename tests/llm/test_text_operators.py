@@ -118,6 +118,17 @@ def articles(spark, data):
     return {r.page_id: r.text for r in templates.extract_articles(table).collect()}
 
 
+def test_odd_pages_and_small_hosts_leave_the_template_in_force(spark):
+    page = '<html><body><div class="a">Call us today</div><div class="b"><p>Story {0} of {0}</p></div><div class="c">Since 1990</div></body></html>'
+    odd = [None, "", "no markup", page.format(99)[:60], '<html><body><div class="error">Gone</div></body></html>']
+    data = [(i, "http://large/", page.format(i)) for i in range(12)] + [(20 + i, "http://large/", p) for i, p in enumerate(odd)]
+    data += [(30 + i, "http://small/", page.format(i).replace("us today", "our office")) for i in range(3)]
+    data += [(40 + i, "http://copies/", f"<html><body><p>One long article on many addresses<p>{i}</body></html>") for i in range(4)]
+    got = articles(spark, data)
+    assert [got[i] for i in (3, 22, 24, 31)] == ["Story 3 of 3", "no markup", "Gone", "Story 1 of 1"]
+    assert got[41] == "One long article on many addresses\n1"
+
+
 def test_titles_and_leads_beside_a_long_body_stay(spark):
     page = ('<html><body><div class="x"><a href="/">Link {0}</a></div><article><h1>{1}</h1><div class="body"><p>' + "long text {0} " * 60
             + "</p></div><p>End {0}</p></article></body></html>")
