@@ -93,6 +93,16 @@ def test_reworded_benchmark_items_are_caught(spark):
     assert got == {0: False, 1: True}
 
 
+def test_exact_copies_are_found_at_every_position_and_length(spark):
+    words = "Seven old boats cross the wide bay before any light wind comes up again".split()
+    texts = [" ".join(words[:n]) for n in (5, 8, 9, 10, 15)] + ["Add 12 and 15 and 18 then 21 24 27 30 33", "Yes"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [" ".join(["so"] * shift + [t, "and more"]) for t in texts for shift in range(4)] + ["yes!"]
+    got = {(r.doc_id, r.item_id) for r in decontamination.leaks(rows(spark, docs), items).collect()}
+    assert {(4 * i + shift, i) for i in range(6) for shift in range(4)} <= got
+    assert {d for d, i in got if i == 6} == {28}
+
+
 def test_secrets_are_redacted_and_lookalikes_stay(spark):
     counts = {w: 50 for w in "the and station letter morning garden window market people water house river".split()}
     scanner = secrets.fit_scanner(spark, counts)
