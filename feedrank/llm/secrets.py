@@ -25,10 +25,15 @@ from pyspark.sql import functions as F
 
 from feedrank.llm.common import bounded_sample, read
 
-#: Runs of key characters, long enough to be a credential.
+#: Runs of key characters, long enough to be a credential wherever they stand.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,}={0,2}")
+#: A value that is assigned: all that is quoted, or all up to the next space but for closing punctuation.
+VALUE = re.compile(r"""[=:]>?\s*(?=(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'=:>]\S*?)[.,;:)\]}"']*(?:\s|\Z)))""")
+NAME = re.compile(r"[\w-]+(?=[\"']?\s*$)")
 #: Words that name a credential, and words that name some other string of random look.
 SECRET_WORDS = {"token", "password", "passwd", "pwd", "secret", "key", "apikey", "auth", "credential", "credentials", "bearer"}
+#: Those whose values people choose, so that they may be short and simple. Names such as "dbpassword" end in them.
+PASSWORDS = ("password", "passwd", "pwd", "passphrase")
 OTHER_WORDS = {"commit", "sha", "sha1", "sha256", "md5", "checksum", "hash", "digest", "uuid", "version", "revision", "build",
                "phone", "card", "isbn", "order", "invoice", "page", "file", "base64"}
 FEATURES = ["length", "digits", "upper", "lower", "entropy", "changes", "transitions", "dictionary", "path", "assigned",
@@ -63,18 +68,38 @@ class Language:
         return found / max(1, len(letters))
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", text).lower())
+
+
+def _names_secret(words: list[str]) -> int:
+    """2 if one of the words names a password, 1 if one names another credential, else 0."""
+    return 2 if any(w.endswith(PASSWORDS) for w in words) else int(not SECRET_WORDS.isdisjoint(words))
+
+
+def runs(text: str) -> list[tuple[int, int]]:
+    """Places of long runs of key characters."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
+
+
+def assigned(text: str) -> list[tuple[int, int]]:
+    """Places of the values that are assigned to a name with a credential word."""
+    names = ((m, NAME.search(text[max(0, m.start() - 40):m.start()])) for m in VALUE.finditer(text))
+    return [m.span(m.lastindex) for m, name in names if name and _names_secret(_words(name[0]))]
+
+
 def describe(text: str, start: int, end: int, language: Language) -> list[float]:
     """The values of FEATURES for the candidate at ``text[start:end]``."""
     found, before = text[start:end], text[max(0, start - 40):start]
     n, low = len(found), found.lower()
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in found]
     letters = [language.pairs.get(a + b, -9.0) for a, b in zip(low, low[1:]) if a.isalpha() and b.isalpha()]
-    near = re.findall(r"[a-z0-9]+", before.lower().replace("_", " "))[-2:]
+    near = _words(before)[-2:]
     return [n, kinds.count("d") / n, kinds.count("u") / n, kinds.count("l") / n,
             -sum(k / n * math.log2(k / n) for k in Counter(found).values()),
             sum(a != b for a, b in zip(kinds, kinds[1:])) / n, sum(letters) / len(letters) if letters else -9.0,
             language.covered(low), float("/" in found or before[-1:] in ("/", ".", "\\") or text[end:end + 1] in ("/", "\\")),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(bool(SECRET_WORDS.intersection(near))),
+            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(_names_secret(near)),
             float(bool(OTHER_WORDS.intersection(near)))]
 
 
@@ -111,6 +136,27 @@ def starter_findings(words: list[str], rows: int = 4000, seed: int = 11) -> list
     return found
 
 
+def starter_values(words: list[str], rows: int = 4000, seed: int = 12) -> list[tuple[str, int]]:
+    """Made labelled findings of values that people assign to names of credentials: (text, 1 or 0)."""
+    rng = random.Random(seed)
+    words, signs, mixed = words or ["word"], "!$#%&*@?^+-_.", string.ascii_letters + string.digits
+    pick = lambda alphabet, low, high: "".join(rng.choices(alphabet, k=rng.randint(low, high)))
+    found = []
+    for row in range(rows):
+        word, label = rng.choice(words), row % 2
+        if label:
+            name = rng.choice(["password", "passwd", "pwd", "db_password", "userPassword", "passphrase"])
+            value = rng.choice([word + pick(string.digits, 1, 4), word.title() + pick(string.digits, 1, 4) + rng.choice(signs),
+                                pick(mixed + signs, 6, 16), pick(mixed, 6, 12), pick(string.digits, 4, 10)])
+        else:
+            name = rng.choice(["password", "pwd", "token", "secret", "api_key", "key"])
+            value = rng.choice([word, word, word.title(), f"<your-{word}>", f"${{{word.upper()}}}", f"get_{word}()", f"{word}.{word}",
+                                "*" * rng.randint(3, 10), " ".join(rng.choices(words, k=rng.randint(2, 5)))])
+        quote = '"' if " " in value else rng.choice(["", '"', "'"])
+        found.append((f"{word} {name}{rng.choice(['=', ' = ', ': '])}{quote}{value}{quote} {word}", label))
+    return found
+
+
 @dataclass
 class Forest:
     """Trees as arrays; a leaf has itself as both children and votes 0 or 1."""
@@ -159,17 +205,27 @@ class Forest:
 
 @dataclass
 class SecretScanner:
+    """Runs and assigned values have a forest each, as a short value says little without its name."""
+
     forest: Forest
+    value_forest: Forest
     language: Language
     threshold: float = 0.5
 
     def scan(self, text: str | None) -> list[tuple[int, int, float]]:
-        """(start, end, score) of each credential, in text order; none in a null text."""
-        spans = [m.span() for m in CANDIDATE.finditer(text or "")]
-        if not spans:
-            return []
-        scores = self.forest.votes(np.array([describe(text, a, b, self.language) for a, b in spans]))
-        return [(a, b, float(s)) for (a, b), s in zip(spans, scores, strict=True) if s >= self.threshold]
+        """(start, end, score) of each credential, in text order; none in a null text.
+
+        Of overlapping ones, the longest is given.
+        """
+        scored = []
+        for places, forest in ((runs, self.forest), (assigned, self.value_forest)):
+            if spans := places(text or ""):
+                scored += zip(spans, forest.votes(np.array([describe(text, a, b, self.language) for a, b in spans])), strict=True)
+        found = []
+        for (a, b), s in sorted(scored, key=lambda x: x[0][0] - x[0][1]):
+            if s >= self.threshold and all(b <= start or end <= a for start, end, _ in found):
+                found.append((a, b, float(s)))
+        return sorted(found)
 
     def redact(self, text: str | None) -> str | None:
         """The text with REDACTED in place of each credential; null stays null."""
@@ -187,15 +243,20 @@ def common_words(texts: DataFrame, text: str = "text", words: int = 5_000) -> di
 
 def fit_scanner(spark: SparkSession, counts: dict[str, int], findings: list[tuple[str, int]] | None = None,
                 trees: int = 30, depth: int = 8) -> SecretScanner:
-    """Train on labelled findings; each text's first candidate is the labelled one."""
+    """Train on labelled findings; each text's longest candidate is the labelled one."""
     language = Language.of(counts)
-    findings = findings or starter_findings([w for w in counts if len(w) > 2][:2000])
-    rows = [(*describe(text, *max((m.span() for m in CANDIDATE.finditer(text)), key=lambda s: s[1] - s[0]), language), float(label))
-            for text, label in findings]
-    table = spark.createDataFrame(pd.DataFrame(rows, columns=[*FEATURES, "label"]).astype(float))
-    table = table.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(table)
-    return SecretScanner(Forest.read(model.toDebugString, depth), language)
+    words = [w for w in counts if len(w) > 2][:2000]
+    findings = findings or starter_findings(words)
+
+    def fit(places: Callable[[str], list[tuple[int, int]]], labelled: list[tuple[str, int]]) -> Forest:
+        rows = [(*describe(text, *max(spans, key=lambda s: s[1] - s[0]), language), float(label))
+                for text, label in labelled if (spans := places(text))]
+        table = spark.createDataFrame(pd.DataFrame(rows, columns=[*FEATURES, "label"]).astype(float))
+        table = table.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
+        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5).fit(table)
+        return Forest.read(model.toDebugString, depth)
+
+    return SecretScanner(fit(runs, findings), fit(assigned, findings + starter_values(words)), language)
 
 
 def corpus_scanner(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = 4_000) -> SecretScanner:

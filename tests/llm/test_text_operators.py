@@ -113,6 +113,15 @@ def test_secrets_are_redacted_and_lookalikes_stay(spark):
     assert out == [f'the token = "{secrets.REDACTED}" here', "the morning garden", None, ""]
 
 
+def test_short_passwords_and_values_with_signs_are_redacted(spark):
+    scanner = secrets.fit_scanner(spark, {w: 50 for w in "the and station letter morning garden window market people water house river".split()})
+    # The passwords are made up for the test.
+    for text, value in [("use password=hunter2024 here", "hunter2024"), ('pwd = "Xy7!kQ9$zR2#"', "Xy7!kQ9$zR2#"), ("dbPassword: abcdefGH1234!$9, then", "abcdefGH1234!$9")]:
+        assert scanner.redact(text) == text.replace(value, secrets.REDACTED)
+    for text in ["password: garden", "the key: water and house", "at 12:30 the market = closed", "password="]:
+        assert scanner.redact(text) == text
+
+
 def test_pages_lose_their_template(spark):
     page = ('<html><head><title>t</title><script>var a="</p>";</script></head><body><div class="menu"><a href="/">Home</a></div>'
             '<div class="x1"><div class="text"><h2>Title {0}</h2><p>Fish &amp;\n chips {0}<br>more<p>last {0}</div>'
