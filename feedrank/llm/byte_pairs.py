@@ -136,12 +136,6 @@ def encoder(spark: SparkSession, rank_file: str, offsets: bool = False) -> Calla
     return F.arrow_udf(encode, "struct<ids:array<int>,starts:array<int>,ends:array<int>>" if offsets else "array<int>")
 
 
-def token_counter(spark: SparkSession, rank_file: str) -> Callable[[str], int]:
-    """A function for use within tasks: text to its number of tokens."""
-    tokens = spark.sparkContext.broadcast(tuple(load_ranks(rank_file)))
-    return lambda text: len(_encoder(tokens.value).encode(text))
-
-
 def decoder(spark: SparkSession, rank_file: str) -> Callable[..., Column]:
     """A column function: ``array<int>`` of token ids to the text they stand for.
 

@@ -13,15 +13,18 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import tiktoken
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.llm.byte_pairs import load_ranks
+
 #: Kinds of rows that meet in a part, in their order: later parts exist, system turn, earlier turns, own turns.
 CONTINUES, SYSTEM, EARLIER, OWN = range(4)
 #: So many turns at the end of a part may be repeated in the next one.
@@ -48,13 +51,13 @@ class ChatTemplate:
 
     @cached_property
     def control(self) -> re.Pattern:
-        return re.compile("|".join(rf"(?<={re.escape(c[0])})\\*{re.escape(c[1:])}" for c in self.controls))
+        return re.compile("|".join(rf"{re.escape(c[0])}\\*{re.escape(c[1:])}" for c in self.controls))
 
     def escape(self, text: str) -> str:
-        return self.control.sub(lambda m: "\\" + m[0], text)
+        return self.control.sub(lambda m: m[0][0] + "\\" + m[0][1:], text)
 
     def unescape(self, text: str) -> str:
-        return self.control.sub(lambda m: m[0][1:], text)
+        return self.control.sub(lambda m: m[0].replace("\\", "", 1), text)
 
     def head(self, role: str) -> str:
         """What stands before the text; line breaks in a role's name are written as ``\\n``."""
@@ -81,6 +84,21 @@ class Turn(NamedTuple):
     end: int
 
 
+#: Split pattern of the byte-level vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def _encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+
+
+def token_counter(spark: SparkSession, rank_file: str) -> Callable[[str], int]:
+    """A function for use within tasks: text to its number of byte-level tokens. The file is read here, once."""
+    tokens = spark.sparkContext.broadcast(tuple(load_ranks(rank_file)))
+    return lambda text: len(_encoding(tokens.value).encode_ordinary(text))
+
+
 def cut_windows(rows: Iterator[tuple], count: Callable[[str], int], template: ChatTemplate, budget: int, history: int,
                 learn: str) -> Iterator[tuple]:
     """Windows of one part of a conversation, from its rows (kind, role, text) in order.
