@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import json
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.functions.columns import has_reaction, is_train
 from feedrank.functions.scalars import array_features
-from feedrank.operators import categories, metrics, models, ranking, splits
+from feedrank.operators import categories, group_ranker, metrics, models, ranking, splits
 from feedrank.operators.derived import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, table
 from feedrank.plans.features import model_matrix
-from feedrank.session import cut, fresh_dir
+from feedrank.session import cut, fresh_dir, stored
 from feedrank.sources import sinks
 from feedrank.sources.labels import image_classes_by_hash
 
@@ -40,22 +41,20 @@ ROW_ID = [USER, OBJECT, DEVICE, TS]
 
 def _prepare(fit: DataFrame, others: list[DataFrame], categoricals: list[str] | None = None,
              numeric: list[str] | None = None):
-    """Encode ``categoricals`` (by default those a log row carries) and fill missing ``numeric`` inputs
-    (by default all numeric columns of the row); returns both parts and the names of the model's inputs."""
+    """Encode ``categoricals`` (by default those a log row carries) and gather them with the ``numeric`` inputs
+    (by default all numeric columns of the row) in ``features``; returns both parts and the names of the model's inputs."""
     categoricals = categoricals or models.ROW_CATEGORICALS
     if numeric is None:
-        numeric = models.numeric_columns(fit, models.EXCLUDED_ROW_COLUMNS | set(categoricals) | {"label", "isUnLiked", "weight"})
+        numeric = models.numeric_columns(fit, models.EXCLUDED_ROW_COLUMNS | set(categoricals) | {"label", "isUnLiked", "weight", "watch"})
     fit, others = models.target_encode(fit, others, categoricals, ROW_ID)
     features = numeric + [f"{c}_te" for c in categoricals]
-    return models.fill_missing(fit, features), [models.fill_missing(o, features) for o in others], features
+    return models.feature_vector(fit, features), [models.feature_vector(o, features) for o in others], features
 
 
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write to the shared folder and read back. Boosting makes many passes over this table with
     one task per file, so there is a file per core, and more once files would exceed ROWS_PER_FILE."""
-    path = fresh_dir(spark, name)
-    sinks.write_table(df.repartition(max(spark.sparkContext.defaultParallelism, df.count() // ROWS_PER_FILE)), path)
-    return spark.read.parquet(path)
+    return stored(df.repartition(max(spark.sparkContext.defaultParallelism, df.count() // ROWS_PER_FILE)), name)
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
@@ -63,24 +62,31 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return splits.training_label(rows, CUTOFF_MS)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write scores to the shared folder and read them back, so that they are computed once."""
-    path = fresh_dir(spark, name)
-    sinks.write_table(df, path)
-    return spark.read.parquet(path)
+def _watch_from(rows: DataFrame, share: float = 0.15) -> int:
+    """Show time from which on the latest rows, about ``share`` of all, lie."""
+    return rows.select(F.percentile_approx(TS, 1 - share, 10_000)).first()[0] or 0
 
 
-def fit_like_model(spark: SparkSession, fit: DataFrame, others: list[DataFrame], max_iter: int = 40,
+def fit_like_model(spark: SparkSession, fit: DataFrame, others: list[DataFrame], rounds: int | None = None,
                    categoricals: list[str] | None = None, numeric: list[str] | None = None):
-    """Encode, materialise and fit; returns (model, features, fit rows, scored others)."""
+    """Encode, store and fit; returns (model, features, fit rows, scored others).
+
+    The latest fitting rows are only watched: boosting goes on as long as their loss falls. A known number of ``rounds``
+    is fitted on all rows instead.
+    """
     fit, others, features = _prepare(models.positive_weight(fit), others, categoricals, numeric)
-    fit = _materialise(spark, fit, "like-train")
-    model = models.like_classifier(features, max_iter=max_iter).fit(fit)
+    fit = _materialise(spark, fit.select(*ROW_ID, "label", "weight", "features"), "like-train")
+    if rounds:
+        model = models.like_classifier(rounds).fit(fit)
+    else:
+        start = _watch_from(fit)
+        model, losses = models.fit_watching(fit.where(F.col(TS) <= start), fit.where(F.col(TS) > start))
+        log.info("like model: %d rounds, watched loss by round %s", model.getNumTrees, losses)
     return model, features, fit, [models.with_scores(model, o) for o in others]
 
 
 def _report(spark: SparkSession, model, scored: dict[str, DataFrame]) -> str:
-    """Save the model and a table of log loss per part; returns the folder."""
+    """Save the model and a table of log loss per part, with the number of rounds; returns the folder."""
     base = fresh_dir(spark, "like-model")
     model.write().save(f"{base}/model")
     parts = [df.select(F.lit(part).alias("part"), "probability_1", "label") for part, df in scored.items()]
@@ -89,13 +95,14 @@ def _report(spark: SparkSession, model, scored: dict[str, DataFrame]) -> str:
         rows = rows.unionByName(p)
     p = F.least(F.greatest(F.col("probability_1"), F.lit(1e-15)), F.lit(1 - 1e-15))
     report = rows.groupBy("part").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.avg(metrics.log_loss(p, F.col("label"))).alias("logloss"))
+                                      F.avg(metrics.log_loss(p, F.col("label"))).alias("logloss"),
+                                      F.lit(model.getNumTrees).alias("rounds"))
     sinks.write_table(report, f"{base}/report")
     log.info("like model log loss: %s", json.dumps({r["part"]: r["logloss"] for r in report.collect()}))
     return base
 
 
-def train_like_model(spark: SparkSession, data_dir: str, max_iter: int = 40) -> DataFrame:
+def train_like_model(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Boosted-tree like classifier fitted before the cutoff; probabilities for later rows.
 
     The fitted model and the training and validation log loss are saved in the shared folder.
@@ -103,21 +110,21 @@ def train_like_model(spark: SparkSession, data_dir: str, max_iter: int = 40) ->
     rows = _labelled(_rows(spark, data_dir))
     fit = rows.where(F.col(TS) < CUTOFF_MS)
     valid = rows.where(F.col(TS) >= CUTOFF_MS)
-    model, _, fit_m, (valid_s,) = fit_like_model(spark, fit, [valid], max_iter)
-    valid_s = _stored(spark, valid_s.select(USER, OBJECT, TS, "probability_1", "label"), "validation-scores")
+    model, _, fit_m, (valid_s,) = fit_like_model(spark, fit, [valid], rounds)
+    valid_s = stored(valid_s.select(USER, OBJECT, TS, "probability_1", "label"), "validation-scores")
     _report(spark, model, {"train": models.with_scores(model, fit_m), "valid": valid_s})
     return valid_s.select(USER, OBJECT, TS, F.col("probability_1").alias("probability"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, max_iter: int = 40) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Importance of each input feature of the like model fitted before the cutoff."""
     rows = _labelled(_rows(spark, data_dir))
-    model, features, _, _ = fit_like_model(spark, rows.where(F.col(TS) < CUTOFF_MS), [], max_iter)
-    pairs = [(name.removesuffix("_te"), value) for name, value in models.feature_importances(model.stages[-1], features)]
+    model, features, _, _ = fit_like_model(spark, rows.where(F.col(TS) < CUTOFF_MS), [], rounds)
+    pairs = [(name.removesuffix("_te"), value) for name, value in models.feature_importances(model, features)]
     return spark.createDataFrame(pairs, "feature string, importance double")
 
 
-def score_impressions(spark: SparkSession, data_dir: str, max_iter: int = 40) -> DataFrame:
+def score_impressions(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Refit the like model on all labelled rows and score every test row (raw margin and class).
 
     Predictions are stored as a table in the shared folder.
@@ -125,20 +132,46 @@ def score_impressions(spark: SparkSession, data_dir: str, max_iter: int = 40) ->
     log_rows = _rows(spark, data_dir)
     fit = _labelled(log_rows)
     test = log_rows.where(F.col("split") == "test").withColumn("label", F.lit(0))
-    model, _, _, (scored,) = fit_like_model(spark, fit, [test], max_iter)
+    model, _, _, (scored,) = fit_like_model(spark, fit, [test], rounds)
     out = scored.select(USER, OBJECT, TS, F.col("margin").alias("prediction"), "predicted_class")
-    return _stored(spark, out, "test-predictions")
+    return stored(out, "test-predictions")
+
+
+def _ranker_parts(spark: SparkSession, early: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per (user, post) of both parts: its latest row's inputs, and whether any of its rows was liked."""
+    early, (late,), _ = _prepare(early, [late])
+
+    def posts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(USER, OBJECT).agg(F.max_by("features", F.struct(TS, F.xxhash64("features"))).alias("features"), F.max("label").alias("label"))
+    return posts(early), late
 
 
 def train_group_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranker with users as query groups, fitted before the cutoff; scores later rows."""
+    """Ranker with users as query groups, fitted before the cutoff; scores later rows.
+
+    Its loss is the cross-entropy of likes, in part after the shift that suits each user best.
+    """
     rows = _labelled(_rows(spark, data_dir))
-    early = rows.where(F.col(TS) < CUTOFF_MS)
-    fit, (valid,), features = _prepare(early, [rows.where(F.col(TS) >= CUTOFF_MS)])
-    fit = _materialise(spark, fit, "ranker-train")
-    assembler, model = models.demeaned_ranker(fit, features, USER)
-    scored = model.transform(assembler.transform(valid))
-    return scored.select(USER, OBJECT, TS, F.col("prediction").alias("score"))
+    fit, valid = _ranker_parts(spark, rows.where(F.col(TS) < CUTOFF_MS), rows.where(F.col(TS) >= CUTOFF_MS))
+    rankers, losses = group_ranker.fit_group_rankers(fit, USER, losses=("cross_entropy",))
+    log.info("group ranker loss, before and after: %s", losses)
+    return valid.select(USER, OBJECT, TS, rankers["cross_entropy"].score().alias("score"))
+
+
+def group_loss_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every later (user, post) by three rankers, each fitted with its own loss over a user's posts.
+
+    Which loss orders likes best is written to the shared folder: the mean per-user ROC AUC of each.
+    """
+    rows = _rows(spark, data_dir).where(is_train()).withColumn("label", has_reaction("Liked").cast("int"))
+    fit, valid = _ranker_parts(spark, rows.where(F.col(TS) < CUTOFF_MS), rows.where(F.col(TS) >= CUTOFF_MS))
+    rankers, _ = group_ranker.fit_group_rankers(fit, USER)
+    scores = F.array(*[F.struct(F.lit(loss).alias("loss"), ranker.score().alias("score")) for loss, ranker in rankers.items()])
+    latest = valid.groupBy(USER, OBJECT).agg(F.max_by("features", F.struct(TS, F.xxhash64("features"))).alias("features"), F.max("label").alias("label"))
+    scored = stored(latest.select(USER, OBJECT, "label", F.inline(scores)), "group-loss-scores")
+    report = metrics.auc_by_group(scored, ["loss", USER], "score", "label").groupBy("loss").agg(F.avg("auc").alias("mean_user_auc"), F.count("auc").alias("users"))
+    sinks.write_table(report, fresh_dir(spark, "group-loss-report"))
+    return scored.select("loss", USER, OBJECT, "score")
 
 
 # The eighteen categorical columns by their log names, in output order.
@@ -169,43 +202,44 @@ def _submission_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", (has_reaction("Liked") & ~has_reaction("Unliked")).cast("int"))
 
 
-def _holdout_scores(spark: SparkSession, rows: DataFrame, max_iter: int, holdout_days: int) -> DataFrame:
-    """Fit on all but the last ``holdout_days`` training days and score those days."""
+def _holdout_scores(spark: SparkSession, rows: DataFrame, rounds: int | None, holdout_days: int) -> tuple[DataFrame, int]:
+    """Fit on all but the last ``holdout_days`` training days and score those days; also returns the number of rounds."""
     train = _submission_label(rows.where(is_train()))
     days = splits.training_days(train)
     ranges = splits.mode_ranges("ForTest", len(days), test_days=holdout_days)
     early = train.where(splits.range_filter(days, ranges["history"]))
     late = train.where(splits.range_filter(days, ranges["current"]))
-    _, _, _, (late_s,) = fit_like_model(spark, early, [late], max_iter)
-    return late_s.withColumn("y", has_reaction("Liked").cast("int"))
+    model, _, _, (late_s,) = fit_like_model(spark, early, [late], rounds)
+    return late_s.withColumn("y", has_reaction("Liked").cast("int")), model.getNumTrees
 
 
-def like_model_holdout_auc(spark: SparkSession, data_dir: str, max_iter: int = 40,
+def like_model_holdout_auc(spark: SparkSession, data_dir: str, rounds: int | None = None,
                            holdout_days: int = 7) -> DataFrame:
     """Per-user ROC AUC of the like model on the last ``holdout_days`` training days, fitted on
     the earlier days, for users with liked and unliked rows there."""
-    scored = _holdout_scores(spark, _rows(spark, data_dir), max_iter, holdout_days)
+    scored, _ = _holdout_scores(spark, _rows(spark, data_dir), rounds, holdout_days)
     out = metrics.auc_by_group(scored, [USER], "margin", "y")
     return out.where(F.col("auc").isNotNull()).select(USER, "positives", "negatives", "auc")
 
 
-def feed_ranking_submission(spark: SparkSession, data_dir: str, max_iter: int = 40,
+def feed_ranking_submission(spark: SparkSession, data_dir: str, rounds: int | None = None,
                             holdout_days: int = 7) -> DataFrame:
     """Train on labelled rows, score every test row and rank each test user's posts.
 
     First a holdout check: fit on all but the last ``holdout_days`` training days and log the
-    mean per-user AUC on those days. Then refit on every labelled row, score the test rows,
+    mean per-user AUC on those days. Then refit on every labelled row with as many rounds, score the test rows,
     take each (user, post)'s best score and write gzip CSV lines ``user,"[o1, o2]"``.
     """
     rows = _rows(spark, data_dir)
     train = _submission_label(rows.where(is_train()))
-    per_user = metrics.auc_by_group(_holdout_scores(spark, rows, max_iter, holdout_days), [USER], "margin", "y")
+    late, rounds = _holdout_scores(spark, rows, rounds, holdout_days)
+    per_user = metrics.auc_by_group(late, [USER], "margin", "y")
     holdout = per_user.where(F.col("auc").isNotNull()).agg(F.avg("auc")).first()[0]
     log.info("holdout mean per-user AUC: %s", holdout)
     sinks.write_table(spark.createDataFrame([(holdout,)], "mean_user_auc double"), fresh_dir(spark, "holdout-auc"))
 
     test = rows.where(F.col("split") == "test").withColumn("label", F.lit(0))
-    _, _, _, (scored,) = fit_like_model(spark, train, [test], max_iter)
+    _, _, _, (scored,) = fit_like_model(spark, train, [test], rounds=rounds)
     lists = ranking.ranked_lists(ranking.pair_scores(scored, "margin"))
     path = fresh_dir(spark, "submission")
     sinks.write_ranked_lists(lists, USER, "objects", path)
@@ -219,26 +253,82 @@ def _wide_rows(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     return _materialise(spark, matrix.withColumn("label", label), f"matrix-{mode}")
 
 
-def _fit_wide(spark: SparkSession, fit: DataFrame, other: DataFrame, max_iter: int) -> DataFrame:
-    scored = fit_like_model(spark, fit, [other], max_iter, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)[3][0]
-    return _stored(spark, scored.select(USER, OBJECT, F.col("margin").alias("score"), "label"), "wide-model-scores")
+def _fit_wide(spark: SparkSession, fit: DataFrame, other: DataFrame, rounds: int | None) -> DataFrame:
+    scored = fit_like_model(spark, fit, [other], rounds, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS)[3][0]
+    return stored(scored.select(USER, OBJECT, F.col("margin").alias("score"), "label"), "wide-model-scores")
 
 
-def wide_model_validation(spark: SparkSession, train: DataFrame, max_iter: int = 40) -> DataFrame:
+def wide_model_validation(spark: SparkSession, train: DataFrame, rounds: int | None = None) -> DataFrame:
     """Per-user ROC AUC on rows shown from the cutoff on, of the model fitted on the earlier ones."""
-    scored = _fit_wide(spark, train.where(F.col(TS) < CUTOFF_MS), train.where(F.col(TS) >= CUTOFF_MS), max_iter)
+    scored = _fit_wide(spark, train.where(F.col(TS) < CUTOFF_MS), train.where(F.col(TS) >= CUTOFF_MS), rounds)
     return metrics.auc_by_group(scored, [USER], "score", "label").where(F.col("auc").isNotNull())
 
 
-def feature_table_ranking(spark: SparkSession, data_dir: str, max_iter: int = 40) -> DataFrame:
+def feature_table_ranking(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Rank each test user's posts by a like model on the 169 columns of the collab feature table.
 
     The model is first validated on the later training rows (mean AUC written to the shared folder),
     then fitted on all of them. Scores are stored as a table, lists as gzip CSV lines ``user,"[o1, o2]"``.
     """
     train, test = _wide_rows(spark, data_dir, "ForTrainForSubmit2"), _wide_rows(spark, data_dir, "ForSubmit")
-    report = wide_model_validation(spark, train, max_iter).agg(F.count(F.lit(1)).alias("users"), F.avg("auc").alias("mean_user_auc"))
+    report = wide_model_validation(spark, train, rounds).agg(F.count(F.lit(1)).alias("users"), F.avg("auc").alias("mean_user_auc"))
     sinks.write_table(report, fresh_dir(spark, "wide-model-validation"))
-    scores = ranking.pair_scores(_fit_wide(spark, train, test, max_iter), "score")
+    scores = ranking.pair_scores(_fit_wide(spark, train, test, rounds), "score")
     sinks.write_ranked_lists(ranking.ranked_lists(scores), USER, "objects", fresh_dir(spark, "wide-model-lists"))
     return ranking.ranked_positions(scores).select(USER, OBJECT, "score", "rank")
+
+
+def ensemble_holdout_report(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
+    """How well three like models and the sum of their scores order each user's posts on the last training days.
+
+    ``a`` are boosted trees, ``b`` is a ranker with users as groups, ``c`` is a forest of independent trees. All are fitted on the
+    earlier days. The first and last give log-odds, so the scores have like scales. Each model's scores by user and post are
+    written to the shared folder.
+    """
+    train = _submission_label(_rows(spark, data_dir).where(is_train()))
+    days = splits.training_days(train)
+    ranges = splits.mode_ranges("ForTest", len(days), test_days=holdout_days)
+    early, late = (train.where(splits.range_filter(days, ranges[part])) for part in ("history", "current"))
+    early, (late,), _ = _prepare(models.positive_weight(early), [late.withColumn("liked", has_reaction("Liked").cast("int"))])
+    early = _materialise(spark, early.select(*ROW_ID, "label", "weight", "features"), "ensemble-train")
+    late = stored(late.select(USER, OBJECT, "liked", "features"), "ensemble-holdout")
+    start = _watch_from(early)
+    boosted, _ = models.fit_watching(early.where(F.col(TS) <= start), early.where(F.col(TS) > start))
+    rankers, _ = group_ranker.fit_group_rankers(early, USER, losses=("softmax",))
+    forest = models.like_forest().fit(early)
+    odds = F.least(F.greatest(F.col("probability_1"), F.lit(1e-6)), F.lit(1 - 1e-6))
+    by_model = {"a": late.transform(lambda d: models.with_scores(boosted, d)).withColumn("row_score", F.col("margin") * 2),
+                "b": late.withColumn("row_score", rankers["softmax"].score()),
+                "c": late.transform(lambda d: models.with_scores(forest, d)).withColumn("row_score", F.ln(odds / (1 - odds)))}
+    scores = {name: stored(ranking.pair_scores(rows, "row_score"), f"holdout-scores-{name}") for name, rows in by_model.items()}
+    scores["blend"] = ranking.blend_scores(list(scores.values()))
+    liked = late.groupBy(USER, OBJECT).agg(F.max("liked").alias("liked"))
+    rows = reduce(DataFrame.unionByName, [s.select(F.lit(name).alias("model"), USER, OBJECT, "score") for name, s in scores.items()])
+    aucs = metrics.auc_by_group(rows.join(liked, [USER, OBJECT]), ["model", USER], "score", "liked")
+    names = spark.createDataFrame([(name,) for name in scores], "model string")
+    return names.join(aucs.groupBy("model").agg(F.count("auc").alias("users"), F.avg("auc").alias("auc")), "model", "left").select(
+        "model", F.coalesce("users", F.lit(0).cast("long")).alias("users"), "auc")
+
+
+def like_model_tuning(spark: SparkSession, data_dir: str, rates: tuple[float, ...] = (0.21, 0.3, 0.35, 0.45), patience: int = 20) -> DataFrame:
+    """Log loss of the boosted like model by learning rate and round, on fitting and on later rows.
+
+    Each rate stops ``patience`` rounds after its lowest later loss. ``chosen`` marks the lowest of all; that model, cut to that
+    round, is saved in the shared folder.
+    """
+    rows = _labelled(_rows(spark, data_dir))
+    early, late = rows.where(F.col(TS) < CUTOFF_MS), rows.where(F.col(TS) >= CUTOFF_MS)
+    share = models.label_rate(early)
+    early, (late,), _ = _prepare(models.positive_weight(early, rate=share), [models.positive_weight(late, rate=share)])
+    early, late = (_materialise(spark, part.select("label", "weight", "features"), "tuning") for part in (early, late))
+    found, best = [], None
+    for rate in rates:
+        model, watched = models.fit_watching(early, late, patience=patience, step=rate, whole=True)
+        fitted = [loss / 2 for loss in model.evaluateEachIteration(early)]
+        found += [(rate, i + 1, fitted[i], loss) for i, loss in enumerate(watched)]
+        if watched and (best is None or min(watched) < best[0]):
+            best = min(watched), rate, watched.index(min(watched)) + 1, model
+    if best:
+        models.first_rounds(best[3], best[2]).write().save(f"{fresh_dir(spark, 'tuned-like-model')}/model")
+    table = [(*row, best is not None and row[:2] == best[1:3]) for row in found]
+    return spark.createDataFrame(table, "learning_rate double, round int, fit_loss double, valid_loss double, chosen boolean")

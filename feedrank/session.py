@@ -78,3 +78,13 @@ def cut(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` to a new table in the shared folder and return it read back.
+
+    Like ``cut``, but compressed and read by column, which suits wide rows and many passes.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

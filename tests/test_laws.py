@@ -86,7 +86,7 @@ def test_identical_token_lists_share_vectors(spark):
 
 
 def test_like_model_beats_constant(spark, sf01):
-    probs = models.train_like_model(spark, sf01, max_iter=20)
+    probs = models.train_like_model(spark, sf01, rounds=20)
     raw = (spark.read.parquet(os.path.join(sf01, "feed_shows.parquet")).where("split = 'train'")
            .select("instanceId_userId", "instanceId_objectId", "audit_timestamp",
                    F.coalesce(F.array_contains("feedback", "Liked"), F.lit(False)).cast("int").alias("y"))
@@ -155,7 +155,7 @@ def test_predictions_round_trip(spark, tmp_path):
 
 
 def test_holdout_per_user_auc_beats_constant(spark, sf01):
-    out = models.like_model_holdout_auc(spark, sf01, max_iter=20)
+    out = models.like_model_holdout_auc(spark, sf01, rounds=20)
     rows = out.collect()
     assert rows and all(0.0 <= r.auc <= 1.0 and r.positives > 0 and r.negatives > 0 for r in rows)
     assert sum(r.auc for r in rows) / len(rows) > 0.5

@@ -46,7 +46,7 @@ def test_categories_become_like_rates(spark, data_dir):
 
 
 def test_wide_model_ranks_every_test_post(spark, data_dir):
-    out = models.feature_table_ranking(spark, data_dir, max_iter=8).cache()
+    out = models.feature_table_ranking(spark, data_dir, rounds=8).cache()
     pairs = spark.read.parquet(f"{data_dir}/feed_shows.parquet").where("split = 'test'").select(ROW[:2]).distinct()
     assert out.count() == pairs.count() == out.select(ROW[:2]).intersect(pairs).count()
     gaps = out.groupBy(ROW[0]).agg(F.max("rank").alias("last"), F.count_distinct("rank").alias("ranks"), F.count("*").alias("posts"))
@@ -62,7 +62,7 @@ def test_users_keep_at_most_their_earliest_rows(spark):
 
 def test_every_test_row_gets_one_score(spark, data_dir):
     test = spark.read.parquet(f"{data_dir}/feed_shows.parquet").where("split = 'test'").select(ROW[0], ROW[1], ROW[3])
-    out = models.score_impressions(spark, data_dir, max_iter=3)
+    out = models.score_impressions(spark, data_dir, rounds=3)
     found = out.select(test.columns)
     assert found.exceptAll(test).count() == 0 == test.exceptAll(found).count()
     assert out.where("prediction is null or predicted_class not in (0, 1) or (prediction > 0) != (predicted_class = 1)").count() == 0
@@ -77,6 +77,6 @@ def test_group_ranker_orders_likes_within_users(spark, data_dir):
 
 
 def test_importances_name_each_input_once(spark, data_dir):
-    found = {r.feature: r.importance for r in models.feature_importance(spark, data_dir, max_iter=3).collect()}
+    found = {r.feature: r.importance for r in models.feature_importance(spark, data_dir, rounds=3).collect()}
     assert {"instanceId_userId", "audit_pos", "metadata_platform"} <= found.keys()
     assert min(found.values()) >= 0 and max(found.values()) > 0
