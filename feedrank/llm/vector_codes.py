@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm.common import broadcast_up_to, read
-from feedrank.llm.partial_sums import finite, matrix, table_sum
+from feedrank.operators.partial_sums import finite, matrix, table_sum
 from feedrank.session import cut, fresh_dir
 
 #: Largest size of a scaled component; beyond it, squared distances could pass 64 bits.

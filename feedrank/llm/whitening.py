@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm.common import read
-from feedrank.llm.partial_sums import finite, matrix, table_sum
+from feedrank.operators.partial_sums import finite, matrix, table_sum
 from feedrank.session import fresh_dir
 
 #: Remainders below this share of the largest singular value count as zero.
