@@ -2,8 +2,8 @@
 
 Each table is the collapsed current rows plus statistics from the history slice (labelled
 days before current, so current feedback never leaks into them) and the all slice (label-free
-counts that may include current). Statistics that share a key are built as one table and
-attached with one join per key, so the wide current table is shuffled once per key.
+counts that may include current). Statistics that share a key are built as one table. They are
+gathered on a narrow table of keys, so the wide current rows are joined once.
 
 The collab table also carries look-ahead columns (next counters, next distinct values, counter
 ranges and session sizes) that read later rows of the current slice; ``lookahead=False`` drops them
@@ -13,8 +13,10 @@ for live serving.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from feedrank.functions.columns import SIGNALS, has_reaction, zero_if_null
 from feedrank.functions.scalars import array_features, calendar_features, text_flags, time_deltas
 from feedrank.operators import categories, collapse, derived, sequences, splits, stats
 from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER, table
-from feedrank.session import cut, fresh_dir
+from feedrank.session import cut, fresh_dir, stored
 from feedrank.sources.labels import image_classes_by_hash
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,10 @@ log = logging.getLogger(__name__)
 AUTHOR = "metadata_authorId"
 
 
+#: Statistics tables that are computed at the same time.
+TABLES_AT_A_TIME = 4
+
+
 def _merge(tables: list[DataFrame], keys: list[str]) -> DataFrame:
     """Outer-join statistic tables that share ``keys`` into one table; keys compare
     null-safely, so a null key (an unknown author, say) stays one row."""
@@ -45,12 +51,22 @@ def _merge(tables: list[DataFrame], keys: list[str]) -> DataFrame:
 
 
 def _attach_all(df: DataFrame, groups: list[tuple[list[DataFrame], list[str], dict]]) -> DataFrame:
-    """Attach each key's fused statistics table; each is checkpointed first, so the final
-    plan is a chain of joins over materialised tables."""
-    df = cut(df)
-    for tables, keys, defaults in groups:
-        df = stats.attach(df, cut(_merge(tables, keys)), keys, defaults)
-    return df
+    """Attach each key's fused statistics table.
+
+    Statistics are gathered on a table of row numbers and keys alone, narrow tables first, and the wide rows
+    are joined once, at the end. Each statistics table is checkpointed, so the plan is a chain of joins over
+    materialised tables. The tables do not depend on each other, so several are computed at a time.
+    """
+    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "feature-rows")
+    keyed = list(dict.fromkeys(k for _, keys, _ in groups for k in keys))
+    found = rows.select("_row", *keyed)
+    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+        tables = pool.map(inheritable_thread_target(df.sparkSession)(lambda group: cut(_merge(*group[:2]))), groups)
+        merged = [(table, keys, defaults) for table, (_, keys, defaults) in zip(tables, groups, strict=True)]
+    for table, keys, defaults in sorted(merged, key=lambda m: len(m[0].columns)):
+        found = stats.attach(found, table, keys, defaults)
+    named = rows.columns + [c for table, keys, _ in merged for c in table.columns if c not in keys]
+    return rows.join(found.drop(*keyed), "_row").select(*[c for c in named if c != "_row"])
 
 
 def _rows_per(df: DataFrame, key: str, name: str) -> DataFrame:

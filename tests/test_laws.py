@@ -52,6 +52,37 @@ def test_similar_documents_blocks_agree(spark, sf01):
     assert a == b
 
 
+def test_vectors_visit_only_blocks_within_reach(spark, monkeypatch):
+    from feedrank.operators import documents as operators
+    # Made-up vectors: eight far-apart clusters, and one vector that a third of all rows repeat.
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(np.eye(8), 60, axis=0) + rng.normal(size=(480, 8)) * 0.02
+    vectors[:160] = vectors[0]
+    compared = []
+    plain = operators._compare
+    monkeypatch.setattr(operators, "_compare", lambda queries, *rest: compared.append(queries.count()) or plain(queries, *rest))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.vec_id, r.rank): (r.neighbor, r.cosine) for r in operators.nearest_neighbours(table, 4, block_rows=20).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -np.inf)
+    assert len(got) == 480 * 4
+    assert all(abs(got[i, r + 1][1] - np.sort(cosines[i])[::-1][r]) < 1e-9 for i in range(480) for r in range(4))
+    assert [got[100, r][0] for r in (1, 2, 3, 4)] == [0, 1, 2, 3]
+    blocks = -(-321 // 20)
+    assert compared[0] == 321 and compared[1] < 321 * (blocks - 1) / 2
+
+
+def test_short_runs_still_end_at_rest(spark, sf01):
+    from feedrank.operators.documents import kmeans_topics
+    emb = spark.read.parquet(os.path.join(sf01, "embeddings.parquet"))
+    rows = kmeans_topics(emb, k=12, restarts=1, max_iter=1).join(emb, "vec_id").collect()
+    x, c = np.array([r.embedding for r in rows], dtype=np.float64), np.array([r.cluster for r in rows])
+    means = np.array([x[c == k].mean(axis=0) for k in range(12)])
+    gaps = ((x[:, None] - means[None]) ** 2).sum(axis=2)
+    assert np.all(gaps[np.arange(len(x)), c] <= gaps.min(axis=1) * (1 + 1e-6))
+
+
 def test_topic_clusters_are_a_fixed_point(spark, sf01):
     out = documents.topic_clusters(spark, sf01, k=20, restarts=2)
     emb = spark.read.parquet(os.path.join(sf01, "embeddings.parquet"))
