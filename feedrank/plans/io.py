@@ -21,9 +21,10 @@ KEY_COLUMNS = [USER, OBJECT, OWNER, TS]
 def ingest_impressions(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
     """Read the three track logs with declared schemas into one impression table.
 
-    Rows lacking a user, post, owner or show time go to ``<out>/quarantine``; the rest are
-    written to ``<out>/impressions`` partitioned by track and day, so later jobs prune by
-    both. Returns the two paths.
+    Each log is read once, and one job writes all rows, partitioned by track and day so that later jobs
+    prune by both. Rows lacking a user, post, owner or show time lie apart, in quarantine. Rows are gathered by
+    folder before the write, and large folders are split again, so files are neither tiny nor huge.
+    Returns the paths of the good rows and of the quarantine.
     """
     frames = []
     for track, name in TRACK_LOGS.items():
@@ -33,10 +34,9 @@ def ingest_impressions(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
         frames.append(df.select(*IMPRESSION_COLUMNS))
     rows = reduce(DataFrame.unionByName, frames)
     bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in KEY_COLUMNS])
-    good_path, bad_path = f"{out_dir}/impressions", f"{out_dir}/quarantine"
-    sinks.write_table(rows.where(~bad), good_path, ["track", "day"])
-    sinks.write_table(rows.where(bad), bad_path)
-    return good_path, bad_path
+    keys = ["quarantine", "track", "day"]
+    sinks.write_table(rows.withColumn("quarantine", bad).hint("rebalance", *keys), f"{out_dir}/impressions", keys)
+    return f"{out_dir}/impressions/quarantine=false", f"{out_dir}/impressions/quarantine=true"
 
 
 def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +84,12 @@ IMAGE_CLASS_EXPORT_SQL = _CLASS_SQL.format(name="path")
 
 
 def image_class_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge class files into one headed CSV ``hash,clazz,score`` keyed with the directory kept."""
+    """Merge class files into one CSV table ``hash,clazz,score`` keyed with the directory kept.
+
+    The table is a folder of parts, each with the header, written in parallel."""
     merged = image_classes_by_hash(table(spark, data_dir, "image_classes"), strip_dir=False)
     path = fresh_dir(spark, "image-classes")
-    sinks.write_single_csv(merged, path)
+    sinks.write_csv(merged, path)
     return spark.read.schema("hash string, clazz int, score double").option("header", "true").options(**sinks.EXACT_TEXT).csv(path)
 
 

@@ -100,10 +100,9 @@ EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "f
               "escape": '"'}
 
 
-def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """One CSV file. Only the final write runs in a single task; the work upstream of the
-    final exchange stays parallel."""
-    df.repartition(1).write.mode("errorifexists").option("header", str(header).lower()).options(**EXACT_TEXT).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """A folder of CSV parts, each with a header, written by as many tasks as ``df`` has partitions."""
+    df.write.mode("errorifexists").option("header", "true").options(**EXACT_TEXT).csv(path)
 
 
 def key_value_lines(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_current_reactions_do_not_reach_other_features(spark, track):
 
 def test_csv_keeps_white_space_and_empty_keys(spark, tmp_path):
     rows = [(" ab ", 1), ("", 2), (None, 3), ('q"x,', 4), ("c\\d", 5)]
-    sinks.write_single_csv(spark.createDataFrame(rows, "k string, v int"), str(tmp_path / "out"))
+    sinks.write_csv(spark.createDataFrame(rows, "k string, v int"), str(tmp_path / "out"))
     back = spark.read.schema("k string, v int").option("header", "true").options(**sinks.EXACT_TEXT).csv(str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
 
