@@ -62,3 +62,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows; else Spark picks the join."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def long_rows(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Python workers take ``rows`` rows at a time, as rows with whole texts are long.
+
+    Spark's own default would hold ten times as many texts at once, on either side. A size that the session was given stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))

@@ -58,7 +58,10 @@ def grams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """``slots[h]`` has bit i set if an n-gram of ``languages[i]`` hashes to h."""
+    """``slots[w, h]`` has bit i set if an n-gram of the i-th language of word w hashes to h.
+
+    A word holds as many languages as its type has bits, 64 at most.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -67,38 +70,41 @@ class LanguageFilter:
     @classmethod
     def build(cls, by_language: dict[str, np.ndarray]) -> LanguageFilter:
         names = sorted(by_language)
-        if not 1 <= len(names) <= 64:
-            raise ValueError(f"{len(names)} languages; the filter holds 1 to 64")
-        most = max(len(g) for g in by_language.values())
+        most = max((len(g) for g in by_language.values()), default=0)
         size = 1 << max(10, int(16 * most - 1).bit_length())
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(names))
-        out = cls(names, np.zeros(size, kind), np.zeros(len(names)))
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= min(64, len(names)))
+        bits = np.iinfo(kind).bits
+        out = cls(names, np.zeros((-(-len(names) // bits), size), kind), np.zeros(len(names)))
         for i, name in enumerate(names):
+            word, bit = out.slots[i // bits], kind(i % bits)
             for at in out._places(by_language[name]):
-                np.bitwise_or.at(out.slots, at, kind(1 << i))
-            out.false_positive[i] = ((out.slots >> kind(i)) & kind(1)).mean() ** HASHES
+                np.bitwise_or.at(word, at, kind(1) << bit)
+            out.false_positive[i] = ((word >> bit) & kind(1)).mean() ** HASHES
         return out
 
     def _places(self, codes: np.ndarray) -> list[np.ndarray]:
         step = (codes >> np.uint64(32)) | np.uint64(1)
-        return [((codes + np.uint64(i) * step) & np.uint64(len(self.slots) - 1)).astype(np.int64) for i in range(HASHES)]
+        return [((codes + np.uint64(i) * step) & np.uint64(self.slots.shape[1] - 1)).astype(np.int64) for i in range(HASHES)]
 
     def shares(self, text: str) -> np.ndarray | None:
         """Each language's corrected share of the text's n-grams; None for a text without letters."""
         hits, total = np.zeros(len(self.languages)), 0
         for codes in grams(text):
-            found = self.slots[(at := self._places(codes))[0]]
-            for place in at[1:]:
-                found = found & self.slots[place]
+            places, kind = self._places(codes), self.slots.dtype.type
             total += len(codes)
-            hits += [np.count_nonzero(found & self.slots.dtype.type(1 << i)) for i in range(len(hits))]
+            for first, word in zip(range(0, len(hits), self.slots.itemsize * 8), self.slots, strict=True):
+                found = word[places[0]]
+                for place in places[1:]:
+                    found = found & word[place]
+                mine = hits[first:first + self.slots.itemsize * 8]
+                mine += [np.count_nonzero(found & (kind(1) << kind(i))) for i in range(len(mine))]
         if not total:
             return None
         return np.clip((hits / total - self.false_positive) / (1 - self.false_positive), 0, 1)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its part of all languages' shares; ties go to the first name."""
-        if (shares := self.shares(text or "")) is None:
+        if not self.languages or (shares := self.shares(text or "")) is None:
             return UNKNOWN, 0.0
         best = int(np.argmax(shares))
         return self.languages[best], float(shares[best] / shares.sum()) if shares[best] > 0 else 0.0
@@ -110,6 +116,7 @@ def fit_filter(texts: DataFrame, text: str, lang: str, least_share: float = 1e-5
     A language keeps n-grams that make up ``least_share`` of its own n-grams (each text counts an
     n-gram once) and are no rarer than ``rival_share`` times what another language has. At most
     1 / ``least_share`` n-grams of each language therefore reach Spark's driver, whatever the corpus.
+    Without labelled texts the filter knows no language and answers ``und``.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,7 +129,7 @@ def fit_filter(texts: DataFrame, text: str, lang: str, least_share: float = 1e-5
               .groupBy("gram", "lang").agg(F.sum("n").alias("n")))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageFilter.build({})
     total = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])
     kept = counts.withColumn("share", F.col("n") / total[F.col("lang")]).where(F.col("share") >= least_share).toPandas()
     kept = kept[kept["share"] >= rival_share * kept.groupby("gram")["share"].transform("max")]

@@ -23,12 +23,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm.common import bounded_sample, read
+from feedrank.llm.common import read
 
 #: Runs of key characters, long enough to be a credential wherever they stand.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,}={0,2}")
-#: A value that is assigned: all that is quoted, or all up to the next space but for closing punctuation.
-VALUE = re.compile(r"""[=:]>?\s*(?=(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'=:>]\S*?)[.,;:)\]}"']*(?:\s|\Z)))""")
+ASSIGNED = re.compile(r"[=:]>?\s*")
+#: An unquoted value; closing punctuation is taken off its end.
+VALUE = re.compile(r"""[^\s"'=:>]\S*""")
+CLOSING = ".,;:)]}\"'"
 NAME = re.compile(r"[\w-]+(?=[\"']?\s*$)")
 #: Words that name a credential, and words that name some other string of random look.
 SECRET_WORDS = {"token", "password", "passwd", "pwd", "secret", "key", "apikey", "auth", "credential", "credentials", "bearer"}
@@ -83,9 +85,28 @@ def runs(text: str) -> list[tuple[int, int]]:
 
 
 def assigned(text: str) -> list[tuple[int, int]]:
-    """Places of the values that are assigned to a name with a credential word."""
-    names = ((m, NAME.search(text[max(0, m.start() - 40):m.start()])) for m in VALUE.finditer(text))
-    return [m.span(m.lastindex) for m, name in names if name and _names_secret(_words(name[0]))]
+    """Places of the values that are assigned to a name with a credential word: all that is quoted, or all up to
+    the next space or the next such name.
+
+    One forward pass: values never overlap, so long texts without spaces cost no more than others.
+    """
+    marks = []
+    for sign in ASSIGNED.finditer(text):
+        begin = max(0, sign.start() - 40)
+        name = NAME.search(text[begin:sign.start()])
+        if name and _names_secret(_words(name[0])):
+            marks.append((begin + name.start(), sign.end()))
+    found = []
+    for (_, start), (limit, _) in zip(marks, [*marks, (len(text), 0)][1:], strict=True):
+        if text[start:start + 1] in ('"', "'"):
+            end = text.find(text[start], start + 1)
+            if end > start + 1 and text.find("\n", start, end) < 0:
+                found.append((start + 1, end))
+        elif value := VALUE.match(text, start, max(start, limit)):
+            end = start + len(value[0].rstrip(CLOSING if limit == len(text) or value.end() < limit else CLOSING + "&?"))
+            if end > start:
+                found.append((start, end))
+    return found
 
 
 def describe(text: str, start: int, end: int, language: Language) -> list[float]:
@@ -235,7 +256,7 @@ class SecretScanner:
 
 
 def common_words(texts: DataFrame, text: str = "text", words: int = 5_000) -> dict[str, int]:
-    """The most frequent ASCII words of a sample of texts, with their counts."""
+    """The most frequent ASCII words of all texts, with their counts."""
     split = F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word")
     counts = texts.select(split).where(F.length("word") > 1).groupBy("word").count()
     return {r["word"]: r["count"] for r in counts.orderBy(F.desc("count"), "word").limit(words).collect()}
@@ -259,9 +280,9 @@ def fit_scanner(spark: SparkSession, counts: dict[str, int], findings: list[tupl
     return SecretScanner(fit(runs, findings), fit(assigned, findings + starter_values(words)), language)
 
 
-def corpus_scanner(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = 4_000) -> SecretScanner:
-    """A scanner that knows the words of a sample of ``docs`` (at most about ``sample_rows``)."""
-    return fit_scanner(docs.sparkSession, common_words(bounded_sample(docs.select(key, text), key, sample_rows), text))
+def corpus_scanner(docs: DataFrame, text: str = "text") -> SecretScanner:
+    """A scanner that knows the most frequent words of ``docs``."""
+    return fit_scanner(docs.sparkSession, common_words(docs, text))
 
 
 def findings_in(spark: SparkSession, scanner: SecretScanner) -> Callable[..., Column]:
