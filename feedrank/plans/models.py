@@ -39,7 +39,7 @@ def _rows(spark, data_dir):
 ROW_ID = [USER, OBJECT, DEVICE, TS]
 
 
-def _prepare(fit: DataFrame, others: list[DataFrame], categoricals: list[str] | None = None,
+def prepare_inputs(fit: DataFrame, others: list[DataFrame], categoricals: list[str] | None = None,
              numeric: list[str] | None = None):
     """Encode ``categoricals`` (by default those a log row carries) and gather them with the ``numeric`` inputs
     (by default all numeric columns of the row) in ``features``; returns both parts and the names of the model's inputs."""
@@ -74,7 +74,7 @@ def fit_like_model(spark: SparkSession, fit: DataFrame, others: list[DataFrame],
     The latest fitting rows are only watched: boosting goes on as long as their loss falls. A known number of ``rounds``
     is fitted on all rows instead.
     """
-    fit, others, features = _prepare(models.positive_weight(fit), others, categoricals, numeric)
+    fit, others, features = prepare_inputs(models.positive_weight(fit), others, categoricals, numeric)
     fit = _materialise(spark, fit.select(*ROW_ID, "label", "weight", "features"), "like-train")
     if rounds:
         model = models.like_classifier(rounds).fit(fit)
@@ -139,7 +139,7 @@ def score_impressions(spark: SparkSession, data_dir: str, rounds: int | None = N
 
 def _ranker_parts(spark: SparkSession, early: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per (user, post) of both parts: its latest row's inputs, and whether any of its rows was liked."""
-    early, (late,), _ = _prepare(early, [late])
+    early, (late,), _ = prepare_inputs(early, [late])
 
     def posts(rows: DataFrame) -> DataFrame:
         return rows.groupBy(USER, OBJECT).agg(F.max_by("features", F.struct(TS, F.xxhash64("features"))).alias("features"), F.max("label").alias("label"))
@@ -289,7 +289,7 @@ def ensemble_holdout_report(spark: SparkSession, data_dir: str, holdout_days: in
     days = splits.training_days(train)
     ranges = splits.mode_ranges("ForTest", len(days), test_days=holdout_days)
     early, late = (train.where(splits.range_filter(days, ranges[part])) for part in ("history", "current"))
-    early, (late,), _ = _prepare(models.positive_weight(early), [late.withColumn("liked", has_reaction("Liked").cast("int"))])
+    early, (late,), _ = prepare_inputs(models.positive_weight(early), [late.withColumn("liked", has_reaction("Liked").cast("int"))])
     early = _materialise(spark, early.select(*ROW_ID, "label", "weight", "features"), "ensemble-train")
     late = stored(late.select(USER, OBJECT, "liked", "features"), "ensemble-holdout")
     start = _watch_from(early)
@@ -319,7 +319,7 @@ def like_model_tuning(spark: SparkSession, data_dir: str, rates: tuple[float, ..
     rows = _labelled(_rows(spark, data_dir))
     early, late = rows.where(F.col(TS) < CUTOFF_MS), rows.where(F.col(TS) >= CUTOFF_MS)
     share = models.label_rate(early)
-    early, (late,), _ = _prepare(models.positive_weight(early, rate=share), [models.positive_weight(late, rate=share)])
+    early, (late,), _ = prepare_inputs(models.positive_weight(early, rate=share), [models.positive_weight(late, rate=share)])
     early, late = (_materialise(spark, part.select("label", "weight", "features"), "tuning") for part in (early, late))
     found, best = [], None
     for rate in rates:

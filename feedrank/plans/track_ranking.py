@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedrank.operators import metrics, models, ranking
 from feedrank.plans.common import DEVICE, OBJECT, OWNER, TS, USER
 from feedrank.plans.features import image_feature_table, text_feature_table
-from feedrank.plans.models import fit_like_model
+from feedrank.plans.models import prepare_inputs
 from feedrank.session import fresh_dir, stored
 from feedrank.sources import sinks
 
@@ -29,32 +29,36 @@ def _inputs(table: DataFrame) -> tuple[list[str], list[str]]:
     return categories, models.numeric_columns(table, {*categories, *REACTIONS, OBJECT, "label"})
 
 
-def rank_track(spark: SparkSession, data_dir: str, track: str, rounds: int | None = None) -> DataFrame:
+def _forest_scores(fit: DataFrame, rows: DataFrame, trees: int) -> DataFrame:
+    """``rows`` with the like probability that a forest fitted on ``fit`` gives them."""
+    categories, numeric = _inputs(fit)
+    fit, (rows,), _ = prepare_inputs(models.positive_weight(fit), [rows], categories, numeric)
+    forest = models.like_forest(trees=trees).fit(stored(fit.select("label", "weight", "features"), "track-train"))
+    return models.with_scores(forest, rows)
+
+
+def rank_track(spark: SparkSession, data_dir: str, track: str, trees: int = 60) -> DataFrame:
     """(track, user, post, score, rank) of every test post of one track.
 
-    The model is first fitted without the last training week and validated on it; its mean per-user ROC AUC and number of
-    rounds are written to the shared folder. Then as many rounds are fitted on all training rows.
+    The model is a forest: these tables have few likes, on which boosted trees soon fit noise. It is first fitted without
+    the last training week and validated on it; the mean per-user ROC AUC is written to the shared folder. Then it is
+    fitted on all training rows.
     """
     build = TABLES[track]
     train = stored(build(spark, data_dir, "ForTrainForSubmit").withColumn("label", F.col("isLiked")), f"{track}-train")
     test = build(spark, data_dir, "ForSubmit").withColumn("label", F.lit(0))
-    categories, numeric = _inputs(train)
-    last = train.agg(F.max(TS)).first()[0] or 0
-    week = last // DAY_MS * DAY_MS - 6 * DAY_MS
-    early, late = train.where(F.col(TS) < week), train.where(F.col(TS) >= week)
-    if rounds is None and not early.isEmpty():
-        model, _, _, (scored,) = fit_like_model(spark, early, [late], None, categories, numeric)
-        liked = scored.groupBy(USER, OBJECT).agg(F.max("margin").alias("margin"), F.max("label").alias("label"))
-        report = metrics.auc_by_group(liked, [USER], "margin", "label").agg(F.count("auc").alias("users"), F.avg("auc").alias("mean_user_auc"))
-        rounds = model.getNumTrees
-        report = stored(report.withColumn("rounds", F.lit(rounds)), f"{track}-validation")
-        log.info("%s validation: %s", track, report.first())
-    _, _, _, (scored,) = fit_like_model(spark, train, [test], rounds, categories, numeric)
-    scores = stored(ranking.pair_scores(scored, "margin"), f"{track}-scores")
+    week = (train.agg(F.max(TS)).first()[0] or 0) // DAY_MS * DAY_MS - 6 * DAY_MS
+    early = train.where(F.col(TS) < week)
+    if not early.isEmpty():
+        late = _forest_scores(early, train.where(F.col(TS) >= week), trees)
+        posts = late.groupBy(USER, OBJECT).agg(F.max("probability_1").alias("score"), F.max("label").alias("label"))
+        report = metrics.auc_by_group(posts, [USER], "score", "label").agg(F.count("auc").alias("users"), F.avg("auc").alias("mean_user_auc"))
+        log.info("%s validation: %s", track, stored(report, f"{track}-validation").first())
+    scores = stored(ranking.pair_scores(_forest_scores(train, test, trees), "probability_1"), f"{track}-scores")
     sinks.write_ranked_lists(ranking.ranked_lists(scores), USER, "objects", fresh_dir(spark, f"{track}-lists"))
     return ranking.ranked_positions(scores).select(F.lit(track).alias("track"), USER, OBJECT, "score", "rank")
 
 
-def photo_note_ranking(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+def photo_note_ranking(spark: SparkSession, data_dir: str, trees: int = 60) -> DataFrame:
     """Each test user's photo posts and note posts, ranked best first within each track."""
-    return reduce(DataFrame.unionByName, [rank_track(spark, data_dir, track, rounds) for track in TABLES])
+    return reduce(DataFrame.unionByName, [rank_track(spark, data_dir, track, trees) for track in TABLES])
