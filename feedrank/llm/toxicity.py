@@ -28,8 +28,8 @@ CLASSES = 64
 SPREADS = {(a, b): 0.5 ** (b - 2) for b in range(2, 5) for a in range(1, b)}
 #: Longer tokens are scored in overlapping parts of this length.
 WIDTH = 24
-#: A worker forgets remembered word scores when it holds this many (about 60 MB).
-REMEMBERED = 500_000
+#: A worker forgets remembered word scores when it holds this many (about 25 MB).
+REMEMBERED = 200_000
 #: Digits and signs that often stand in for a letter.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
