@@ -188,3 +188,20 @@ def test_pipeline_keeps_columns_and_reverses_tokens(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = corpus_pipeline.run(spark, data)
     assert 0 < out.count() < spark.read.parquet(f"{data}/documents.parquet").count() and out.where("not reversible").count() == 0
+
+
+def test_any_number_of_languages(spark):
+    # Seventy made-up languages, each with words of its own letter.
+    texts = {f"l{i:02}": " ".join(chr(0x4E00 + i) * n for n in range(3, 9)) for i in range(70)}
+    model = language.LanguageFilter.build({name: np.concatenate([*language.grams(text)]) for name, text in texts.items()})
+    assert all(model.predict(text)[0] == name for name, text in texts.items())
+    none = language.fit_filter(rows(spark, []), "text", "lang")
+    assert none.predict("words") == (language.UNKNOWN, 0.0)
+
+
+def test_values_in_long_texts_without_spaces_are_found_in_one_pass():
+    # The passwords are made up for the test.
+    text = "password=hunter2024&" * 50_000
+    found = secrets.assigned(text)
+    assert len(found) == 50_000 and {text[a:b] for a, b in found} == {"hunter2024"}
+    assert secrets.assigned("a=b" * 300_000) == []
