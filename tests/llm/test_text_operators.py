@@ -201,7 +201,7 @@ def test_any_number_of_languages(spark):
 
 def test_values_in_long_texts_without_spaces_are_found_in_one_pass():
     # The passwords are made up for the test.
-    text = "password=hunter2024&" * 50_000
+    text = "&".join(["password=hunter2024"] * 50_000)
     found = secrets.assigned(text)
     assert len(found) == 50_000 and {text[a:b] for a, b in found} == {"hunter2024"}
     assert secrets.assigned("a=b" * 300_000) == []
