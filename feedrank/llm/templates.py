@@ -2,8 +2,10 @@
 
 Tokens are a page's elements, told apart by their path, and its blocks of text. Tokens that occur on
 the same pages of a host form an equivalence class. A class with elements in it is a layout or a part
-of one, and its texts are template; broken or unusual pages only form further classes. What is left
-of a page's text varies, and the innermost template element around all of it is the article.
+of one, and its texts are template; broken or unusual pages only form further classes. Classes nest:
+an element's path names the elements around it, so it occurs on some of their pages or on all. The
+text that varies leads through the nested elements to the innermost slot around all of it. That slot
+is the article, and all of its text is kept, also what other pages repeat.
 """
 
 from __future__ import annotations
@@ -20,29 +22,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedrank.llm.common import broadcast_up_to, read
+from feedrank.llm.common import read
 from feedrank.session import cut
 
+#: Every alternative matches once it has begun, if need be up to the end of the page, so a page is read in one pass.
+#: A quote that is never closed ends with its tag.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+                    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?:[\"'][^>]*+)?)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|([^<]+|<)",
+                    re.S | re.I)
 #: Elements that make up a path. Text in one of them, or after a BREAKS element, starts a new block.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "dl",
               "table", "tbody", "figure", "details", "dialog", "fieldset", "menu", "blockquote"}
 BREAKS = CONTAINERS | {"p", "br", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "address",
                        "figcaption", "summary", "caption", "option", "center", "head"}
+#: Elements around a whole page, as is the empty path.
+PAGE_TAGS = {"", "html", "body"}
 #: Elements, and words in class, id or role, that are never part of an article.
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|reply|respond|disqus|sidebar|menu|nav\w*|"
                          r"breadcrumbs?|footer|header|masthead|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|sharing|"
                          r"social|related|widget|pagination|pager|login|search|complementary|contentinfo|toolbar)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Elements nested deeper than this have the path of the element around them.
+DEEPEST = 60
 #: A class is template if it occurs on so many pages, and on this part of the host's pages.
 LEAST_PAGES, LEAST_PART = 3, 0.01
 #: Texts of a class that make up this part of its pages' text are copies of one article, not template.
 COPIES = 0.8
 #: Stands for all hosts together. What is template there is template on each host, however few pages it has.
 ANY_HOST = "*"
-BROADCAST_HOSTS = 500_000
+#: Characters of all hosts' templates up to which they are broadcast.
+BROADCAST_CHARS = 50_000_000
 
 
 def blocks(source: str) -> tuple[Counter, list[tuple[str, str, bool, int]]]:
@@ -51,7 +61,7 @@ def blocks(source: str) -> tuple[Counter, list[tuple[str, str, bool, int]]]:
     A block is (path, text, aside, characters inside links). A headline that is a link counts as text. Character references are decoded after
     the markup is gone. Unclosed elements end with the element around them.
     """
-    paths, found, stack = Counter(), [], [("", False)]
+    paths, found, stack, opened = Counter(), [], [("", False, "")], Counter()
     parts, linked, in_link, in_headline = [], 0, False, False
 
     def end_block() -> None:
@@ -74,15 +84,20 @@ def blocks(source: str) -> tuple[Counter, list[tuple[str, str, bool, int]]]:
             if tag not in CONTAINERS:
                 continue
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0].rsplit("/", 1)[-1].split(".")[0] == tag), None)
-                if depth:
-                    del stack[depth:]
+                while opened[tag]:
+                    ended = stack.pop()[2]
+                    opened[ended] -= 1
+                    if ended == tag:
+                        break
             elif not names.rstrip().endswith("/"):
                 called = " ".join(a or b or c for _, a, b, c in NAMES.findall(names))
                 label = re.sub(r"[\W\d_]+", "-", called).strip("-").lower()
-                path = f"{stack[-1][0]}/{tag}{'.' + label if label else ''}"
-                paths[path] += 1
-                stack.append((path, stack[-1][1] or tag in ASIDE_TAGS or bool(called and ASIDE_NAMES.search(called))))
+                path = stack[-1][0]
+                if len(stack) <= DEEPEST:
+                    path += f"/{tag}{'.' + label if label else ''}"
+                    paths[path] += 1
+                stack.append((path, stack[-1][1] or tag in ASIDE_TAGS or bool(called and ASIDE_NAMES.search(called)), tag))
+                opened[tag] += 1
     end_block()
     return paths, found
 
@@ -147,23 +162,36 @@ def deduce_templates(pages: DataFrame, page: str, url: str, source: str) -> Data
 
 
 def article_of(source: str, elements: Set[str], fixed: Set[str]) -> str:
-    """The varying text inside the article's element, one line per block; menus and the like left out.
+    """All text of the article's slot, one line per block; menus and the like left out.
 
-    That element is the innermost of ``elements`` around all varying text. Only blocks of mere links
-    can lie outside it. On a page without such an element, the whole page counts as the article.
+    The slot is the innermost of ``elements`` around all varying text. Only blocks of mere links can
+    lie outside it. Where no element but the page's body is around that text, the slot reaches from
+    the first varying block to the last one. A page without varying text has no slot, and no article.
     """
-    varying = [b for b in blocks(source)[1] if not b[2] and _text_token(b[0], b[1]) not in fixed]
-    steps = [path.split("/") for path, text, _, linked in varying if linked < len(text)]
+    kept = [(path, text, linked, _text_token(path, text) not in fixed) for path, text, aside, linked in blocks(source)[1] if not aside]
+    steps = [path.split("/") for path, text, linked, varies in kept if varies and linked < len(text)]
     shared = [s[0] for s in takewhile(lambda s: len(set(s)) == 1, zip(*steps))]
-    article = next((path for i in range(len(shared), 1, -1) if (path := "/".join(shared[:i])) in elements), "")
-    return "\n".join(text for path, text, _, _ in varying if f"{path}/".startswith(f"{article}/") or not article)
+    slot = next((path for i in range(len(shared), 1, -1) if (path := "/".join(shared[:i])) in elements), "")
+    inside = [(text, varies) for path, text, _, varies in kept if f"{path}/".startswith(f"{slot}/")]
+    varying = [i for i, (_, varies) in enumerate(inside) if varies]
+    if not varying:
+        return ""
+    if slot.rsplit("/", 1)[-1].split(".")[0] in PAGE_TAGS:
+        inside = inside[varying[0]:varying[-1] + 1]
+    return "\n".join(text for text, _ in inside)
 
 
 def extract_articles(pages: DataFrame, page: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
-    """(page, url, text) of every page. Null and empty pages have an empty text."""
+    """(page, url, text) of every page. Null and empty pages have an empty text.
+
+    Repeated rows each come back, and an empty table gives an empty result. Markup that is never closed
+    ends with the page. Other columns are ignored, whatever their names.
+    """
     templates = cut(deduce_templates(pages, page, url, source))
+    chars = templates.agg(F.sum(F.length(F.array_join(F.concat("elements", "fixed"), " ")))).first()[0] or 0
+    by_host = templates.withColumnRenamed("host", "_host")
     rows = (pages.select(F.col(page), F.col(url), F.col(source).alias("_source"), host_of(F.col(url)).alias("_host"))
-            .join(broadcast_up_to(templates.withColumnRenamed("host", "_host"), BROADCAST_HOSTS), "_host", "left"))
+            .join(F.broadcast(by_host) if chars <= BROADCAST_CHARS else by_host, "_host", "left"))
     shared = templates.where(F.col("host") == ANY_HOST).first()
     all_elements, all_fixed = (frozenset(shared[c] if shared else ()) for c in ("elements", "fixed"))
 

@@ -128,7 +128,7 @@ def test_pages_lose_their_template(spark):
             '<div class="comments">nice {0}</div></div><footer>about us</footer></body></html>')
     data = [(i, "http://Host/a", page.format(i)) for i in range(12)] + [(90, None, None), (91, "x", ""), (92, "http://b/", "plain <b>words</b>")]
     got = {r.page_id: r.text for r in templates.extract_articles(spark.createDataFrame(data, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Title 3\nFish & chips 3\nlast 3"  # "more" stands on every page, so it is template
+    assert got[3] == "Title 3\nFish & chips 3\nmore\nlast 3"  # "more" stands on every page, but inside the article
     assert (got[90], got[91], got[92]) == ("", "", "plain words")
 
 
