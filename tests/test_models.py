@@ -36,6 +36,20 @@ def test_own_label_never_reaches_own_rate(spark):
     assert rate[0] == rate[1]
 
 
+def test_few_values_are_looked_up_where_the_rows_lie(spark, monkeypatch):
+    rows = spark.range(400).select("id", F.expr("if(id % 7 = 0, null, id % 7)").alias("c"), (F.col("id") % 5).cast("string").alias("d"),
+                                   (F.col("id") % 3 == 0).cast("int").alias("label"))
+
+    def encoded():
+        fit, (other,) = blocks.target_encode(rows, [rows.withColumn("d", F.lit("new"))], ["c", "d"], ["id"], grouped={"d": ["c"]})
+        return fit, [sorted(tuple(r) for r in part.select("id", F.round("c_te", 9), F.round("d_te", 9)).collect()) for part in (fit, other)]
+
+    fit, near = encoded()
+    assert "hashpartitioning" not in fit._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(blocks, "FEW_VALUES", 0)
+    assert encoded()[1] == near and len(near[0]) == len(near[1]) == 400
+
+
 def test_categories_become_like_rates(spark, data_dir):
     log = spark.read.parquet(f"{data_dir}/feed_shows.parquet")
     out = models.encode_categoricals(spark, data_dir).cache()
