@@ -1,6 +1,8 @@
 """Hand-worked per-user vectors (all rows made up for the tests)."""
 
-from feedrank.operators import vectors
+from pyspark.sql import functions as F
+
+from feedrank.operators import documents, vectors
 from rows import photo
 
 
@@ -22,3 +24,9 @@ def test_feedback_vector_of_two_rows(spark):
     classes = spark.createDataFrame([("a", 5, 0.9), ("b", 6, 0.9)], "hash string, clazz int, score double")
     found = {r.instanceId_userId: r.vector for r in vectors.user_feedback_vector(log, classes).collect()}
     assert found == {1: [1.0, 1.0, 0.0, 1.0, 1.0, 0.5, 1.0, 0.5, *_classes(c5=1), 1.0, 0.0, 0.0, 1.0, *_classes(c5=1), 2.0, 1.0]}
+
+
+def test_word_vectors_are_learned_by_more_tasks_as_documents_grow(spark):
+    docs = spark.range(25_000).select(F.array(F.lit("near"), F.concat(F.lit("word"), F.col("id") % 3)).alias("preprocessed"))
+    model = documents.word_vectors(docs)
+    assert model.getNumPartitions() == 2 and model.getVectors().count() == 4
