@@ -49,6 +49,17 @@ def test_rankers_learn_the_order_within_groups(spark):
     assert not empty["softmax"].weights.any()
 
 
+def test_rankers_move_inputs_as_32_bit_floats(spark):
+    rows = spark.range(400).select((F.col("id") % 8).alias(models.USER), F.col("id").alias(models.OBJECT), F.col("id").alias(models.TS), F.rand(3).alias("a"))
+    table = blocks.feature_vector(rows.withColumn("label", (F.col("a") > 0.7).cast("int")), ["a"]).localCheckpoint()
+    posts = models._latest_showings(table)
+    assert posts.schema["features"].dataType.simpleString() == "array<float>"
+    (one, _), (two, _) = (group_ranker.fit_group_rankers(part, models.USER, losses=("softmax",)) for part in (table, posts))
+    assert np.allclose(one["softmax"].weights, two["softmax"].weights)
+    scores = [{r[0]: r[1] for r in part.select(models.OBJECT, one["softmax"].score(inputs)).collect()} for part, inputs in ((table, "features"), (posts, F.col("features")))]
+    assert scores[0] == pytest.approx(scores[1]) and len(scores[0]) == 400
+
+
 def test_boosting_stops_by_the_watched_loss(spark):
     rows = spark.range(600).select((F.col("id") % 3 == 0).cast("int").alias("label"), F.rand(1).alias("x"), F.lit(1.0).alias("weight"))
     table = blocks.feature_vector(rows, ["x"])
